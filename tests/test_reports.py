@@ -6,24 +6,33 @@ import datetime as dt
 
 import pytest
 
-from casewise.plans import compare, reports, reports_sql, survey
+from casewise.plans import compare, features, features_sql, reports, reports_sql, survey
 
 CHECKED = [
-    "exclusion_reasons",
-    "monthly_closures",
-    "person_case_history",
-    "attorney_caseload",
-    "sentence_outcomes_by_type",
-    "disposition_outcome_mix",
+    (reports, reports_sql, "exclusion_reasons"),
+    (reports, reports_sql, "monthly_closures"),
+    (reports, reports_sql, "person_case_history"),
+    (reports, reports_sql, "attorney_caseload"),
+    (reports, reports_sql, "sentence_outcomes_by_type"),
+    (reports, reports_sql, "disposition_outcome_mix"),
+    (features, features_sql, "appearance_features"),
+    (features, features_sql, "prior_case_count"),
+    (features, features_sql, "incarceration_status"),
+    (features, features_sql, "case_referrals"),
+    (features, features_sql, "fully_closed_cases"),
+    (features, features_sql, "cases_of_flagged"),
+    (features, features_sql, "compare_linkage"),
+    (features, features_sql, "demographic_strata"),
+    (features, features_sql, "identifier_repair_report"),
 ]
 
 
-@pytest.mark.parametrize("name", CHECKED)
-@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
-def test_report_matches_sql(spark, request, name, folder):
+@pytest.mark.parametrize("jobs,sqls,name", CHECKED, ids=[c[2] for c in CHECKED])
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_report_matches_sql(spark, request, jobs, sqls, name, folder):
     source = request.getfixturevalue(folder)
-    job = getattr(reports, name)
-    sql = getattr(reports_sql, name.upper() + "_SQL")
+    job = getattr(jobs, name)
+    sql = getattr(sqls, name.upper() + "_SQL")
     same_columns, extra, missing = compare.diff(job(spark, source), sql, source)
     assert same_columns
     assert not extra, list(extra)[:3]
@@ -61,3 +70,30 @@ def test_exclusion_reasons_single_out_the_cohort(spark, small_dir):
     eligible = {r.cas_file_number for r in reasons.filter("reason = 'eligible'").collect()}
     cohort = {r.cas_file_number for r in survey.eligible_cases(spark, small_dir).collect()}
     assert eligible == cohort
+
+
+def test_repair_counts_add_up(spark, small_dir):
+    rows = {r.measure: r.rows for r in features.identifier_repair_report(spark, small_dir).collect()}
+    assert rows["frame_rows"] == rows["out_of_county"] + rows["no_identifier"] + rows["kept_rows"]
+    assert rows["kept_rows"] == survey.clean_frame(spark, small_dir).count()
+
+
+def test_release_dates_clamp_to_month_end(spark):
+    from pyspark.sql import functions as F
+
+    from casewise.operators.features import release_date
+
+    df = spark.createDataFrame(
+        [("2019-01-31", "1MO"), ("2016-02-29", "1 yr"), ("2019-01-01", " 1-3YRS "), ("2019-01-01", "TIME SERVED"),
+         ("2019-01-01", "$250"), ("2019-01-01", "12 days"), (None, "6MOS")],
+        "d string, l string",
+    )
+    out = [r.r for r in df.select(release_date(F.to_date("d"), F.col("l")).cast("string").alias("r")).collect()]
+    assert out == ["2019-02-28", "2017-02-28", "2022-01-01", None, None, "2019-01-13", None]
+
+
+def test_linkage_keys(spark, small_dir):
+    by_client = features.cases_of_flagged(spark, small_dir, key="cas_clientid")
+    assert {r.key_used for r in by_client.collect()} <= {"cas_clientid"}
+    with pytest.raises(ValueError):
+        features.cases_of_flagged(spark, small_dir, key="cas_atty")
