@@ -6,8 +6,9 @@ mental-health outcome ever. Every exclusion rule reads the whole history, so onl
 the window filter may prune by date.
 
 Each rule is a key set (person or file number) built by one aggregation, applied
-with a semi or anti join. File-number rules run first and person rules second, so
-consecutive joins share a partitioning.
+with a semi or anti join. One aggregation of the dispositions per file number feeds
+the transfer rule, the mental-health rule and the outcome flags. File-number rules
+run first and person rules second, so consecutive joins share a partitioning.
 """
 
 from __future__ import annotations
@@ -106,56 +107,37 @@ def single_attorney_cases(case_events: DataFrame, purposes: tuple[str, ...]) ->
     return attorney_counts(case_events, purposes).filter(F.col("attorneys") == 1).select(FILE)
 
 
-def flagged_people(cases: DataFrame, dispositions: DataFrame, codes: tuple[str, ...]) -> DataFrame:
-    """Persons with any case, at any date, that had an action in ``codes``."""
-    flagged_files = files_with_actions(dispositions, codes)
-    return (
-        cases.select(FILE, PERSON)
-        .filter(F.col(PERSON).isNotNull())
-        .join(flagged_files, FILE, "left_semi")
-        .select(PERSON)
-        .distinct()
-    )
-
-
 def exclude_open_clients(candidates: DataFrame, cases: DataFrame) -> DataFrame:
     return candidates.join(people_with_open_cases(cases), PERSON, "left_anti")
 
 
-def exclude_transferred(candidates: DataFrame, dispositions: DataFrame, codes: tuple[str, ...]) -> DataFrame:
-    return candidates.join(files_with_actions(dispositions, codes), FILE, "left_anti")
-
-
-def require_single_attorney(candidates: DataFrame, case_events: DataFrame, purposes: tuple[str, ...]) -> DataFrame:
-    return candidates.join(single_attorney_cases(case_events, purposes), FILE, "left_semi")
-
-
-def exclude_ever_flagged(
-    candidates: DataFrame, cases: DataFrame, dispositions: DataFrame, codes: tuple[str, ...]
-) -> DataFrame:
-    return candidates.join(flagged_people(cases, dispositions, codes), PERSON, "left_anti")
-
+def file_outcomes(dispositions: DataFrame, rules: EligibilityRules = DEFAULT_RULES) -> DataFrame:
+    """One row per file number with dispositions: every per-file outcome the cohort needs.
 
-def disposition_flags(
-    dispositions: DataFrame,
-    acd_codes: tuple[str, ...],
-    dismissal_prefix: str = DISMISSAL_PREFIX,
-) -> DataFrame:
-    """Per file number over its non-NULL actions: all ACD (only_acd), all dismissals (case_dismissed)."""
+    ``_transferred`` and ``_mental_health`` drive the exclusion rules; ``only_acd`` and
+    ``case_dismissed`` (over non-NULL actions, NULL when none) are output flags. One
+    aggregation of the dispositions serves all of them.
+    """
     action = F.col("dsp_action")
-    return (
-        dispositions.filter(action.isNotNull())
-        .groupBy(F.col("dsp_file_number").alias(FILE))
-        .agg(
-            F.min(flag_when(action.isin(*acd_codes))).alias("only_acd"),
-            F.min(flag_when(action.startswith(dismissal_prefix))).alias("case_dismissed"),
-        )
+    has = action.isNotNull()
+    return dispositions.groupBy(F.col("dsp_file_number").alias(FILE)).agg(
+        F.max(action.isin(*rules.transfer_codes)).alias("_transferred"),
+        F.max(action.isin(*rules.mental_health_codes)).alias("_mental_health"),
+        F.min(F.when(has, flag_when(action.isin(*rules.acd_codes)))).alias("only_acd"),
+        F.min(F.when(has, flag_when(action.startswith(DISMISSAL_PREFIX)))).alias("case_dismissed"),
     )
 
 
-def attach_case_flags(cases: DataFrame, flags: DataFrame) -> DataFrame:
-    """Per-case aggregates by left join; NULL where a case has no child rows."""
-    return cases.join(flags, FILE, "left")
+def people_flagged_by(cases: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Persons with any case whose outcomes carry a mental-health action."""
+    flagged_files = outcomes.filter(F.col("_mental_health")).select(FILE)
+    return (
+        cases.select(FILE, PERSON)
+        .filter(F.col(PERSON).isNotNull())
+        .join(flagged_files, FILE, "left_semi")
+        .select(PERSON)
+        .distinct()
+    )
 
 
 def project_eligible(cases: DataFrame) -> DataFrame:
@@ -168,16 +150,20 @@ def surviving_cases(
     case_events: DataFrame,
     rules: EligibilityRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Raw case rows that pass every rule (before projection)."""
+    """Case rows that pass every rule, with the per-file outcome flags attached.
+
+    The window filter reaches the case scan; the file-number rules (transfer, single
+    attorney) then join on the file number, the person rules (open case, ever
+    flagged) on the person.
+    """
+    outcomes = file_outcomes(dispositions, rules)
     candidates = closed_within(cases, rules.as_of, rules.months)
-    by_file = require_single_attorney(
-        exclude_transferred(candidates, dispositions, rules.transfer_codes),
-        case_events,
-        rules.appearance_purposes,
-    )
-    return exclude_ever_flagged(
-        exclude_open_clients(by_file, cases), cases, dispositions, rules.mental_health_codes
+    by_file = (
+        candidates.join(outcomes, FILE, "left")
+        .filter(~F.coalesce(F.col("_transferred"), F.lit(False)))
+        .join(single_attorney_cases(case_events, rules.appearance_purposes), FILE, "left_semi")
     )
+    return exclude_open_clients(by_file, cases).join(people_flagged_by(cases, outcomes), PERSON, "left_anti")
 
 
 def eligible_cases(
@@ -187,11 +173,4 @@ def eligible_cases(
     rules: EligibilityRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Distinct eligible case rows with their outcome flags (17 columns)."""
-    survivors = surviving_cases(cases, dispositions, case_events, rules)
-    # Aggregate only the dispositions of surviving cases: a semi join on the same key
-    # as the aggregation, so both share one shuffle of the dispositions.
-    cohort_dispositions = dispositions.join(
-        survivors.select(F.col(FILE).alias("dsp_file_number")), "dsp_file_number", "left_semi"
-    )
-    flags = disposition_flags(cohort_dispositions, rules.acd_codes)
-    return project_eligible(attach_case_flags(survivors, flags)).distinct()
+    return project_eligible(surviving_cases(cases, dispositions, case_events, rules)).distinct()

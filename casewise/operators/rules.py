@@ -50,14 +50,12 @@ def annotate_rules(
     second, so each pair of joins shares a partitioning.
     """
     rows = cases.distinct()
+    outcomes = cohort.file_outcomes(dispositions, rules)
     open_people = _key_flag(cohort.people_with_open_cases(cases), PERSON, "_open_client")
-    transferred = _key_flag(cohort.files_with_actions(dispositions, rules.transfer_codes), FILE, "_transferred")
     single = _key_flag(cohort.single_attorney_cases(case_events, rules.appearance_purposes), FILE, "_single")
-    flagged = _key_flag(
-        cohort.flagged_people(cases, dispositions, rules.mental_health_codes), PERSON, "_flagged"
-    )
+    flagged = _key_flag(cohort.people_flagged_by(cases, outcomes), PERSON, "_flagged")
     annotated = (
-        rows.join(transferred, FILE, "left")
+        rows.join(outcomes, FILE, "left")
         .join(single, FILE, "left")
         .join(open_people, PERSON, "left")
         .join(flagged, PERSON, "left")
@@ -69,6 +67,8 @@ def annotate_rules(
         F.coalesce(F.col("_transferred"), F.lit(False)).alias("_transferred"),
         F.col("_single").isNull().alias("_multi_attorney"),
         F.coalesce(F.col("_flagged"), F.lit(False)).alias("_flagged"),
+        "only_acd",
+        "case_dismissed",
     )
 
 
@@ -104,19 +104,11 @@ def exclusion_reason(as_of: dt.date, months: int) -> Column:
     )
 
 
-def eligible_any_window(
-    annotated: DataFrame,
-    dispositions: DataFrame,
-    rules: EligibilityRules = DEFAULT_RULES,
-) -> DataFrame:
+def eligible_any_window(annotated: DataFrame) -> DataFrame:
     """Eligible-case rows for an unbounded window: closed, dated, passing every rule.
 
     Restricting these rows to a window gives exactly that window's eligible cases,
     so a report over many windows projects and deduplicates them once.
     """
     survivors = annotated.filter(passes_rules() & F.col("_close").isNotNull())
-    cohort_dispositions = dispositions.join(
-        survivors.select(F.col(FILE).alias("dsp_file_number")), "dsp_file_number", "left_semi"
-    )
-    flags = cohort.disposition_flags(cohort_dispositions, rules.acd_codes)
-    return cohort.project_eligible(cohort.attach_case_flags(survivors, flags)).distinct()
+    return cohort.project_eligible(survivors).distinct()

@@ -26,7 +26,7 @@ def eligibility_funnel(
     """Cases surviving each rule in turn, then persons, for a short and a long window."""
     t = Tables(spark, source_dir)
     annotated = annotated_cases(t, as_of)
-    eligible = rules.eligible_any_window(annotated, t.dispositions, rules_for(as_of))
+    eligible = rules.eligible_any_window(annotated)
     return reports.eligibility_funnel(annotated, eligible, t.name_records, as_of, windows, rules_for(as_of))
 
 
@@ -44,7 +44,7 @@ def eligibility_by_window(
     """Eligible cases and people for each reference date and window length."""
     t = Tables(spark, source_dir)
     annotated = annotated_cases(t)
-    eligible = rules.eligible_any_window(annotated, t.dispositions)
+    eligible = rules.eligible_any_window(annotated)
     return reports.eligibility_by_window(eligible, t.name_records, dates, windows)
 
 

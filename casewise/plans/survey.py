@@ -35,8 +35,11 @@ def cohort_people(t: Tables, rules: EligibilityRules = DEFAULT_RULES, cases: Dat
 def cohort_frame(
     t: Tables, rules: EligibilityRules = DEFAULT_RULES, cases: DataFrame | None = None, persons: DataFrame | None = None
 ) -> DataFrame:
-    cases = cohort_cases(t, rules) if cases is None else cases
-    persons = cohort_people(t, rules, cases) if persons is None else persons
+    """The sampling frame. The cohort is read four times by the frame (persons, names,
+    cases, sentences), so it is written once to the checkpoint folder rather than
+    recomputed from the full case history each time; it is a small slice of the cases."""
+    cases = reliable_checkpoint(cohort_cases(t, rules)) if cases is None else cases
+    persons = reliable_checkpoint(cohort_people(t, rules, cases)) if persons is None else persons
     return frame.sampling_frame(persons, cases, t.name_records, t.case_results, t.case_events, t.sentences)
 
 
