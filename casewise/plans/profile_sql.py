@@ -1,0 +1,85 @@
+"""Reference SQL (DuckDB dialect) for the frame profiles and ordered views."""
+
+from __future__ import annotations
+
+from casewise.plans.survey_sql import clean_ctes, cohort_ctes
+
+_CLEAN = "WITH " + clean_ctes() + ",\n"
+
+# Frame rows per case type, smallest first.
+CASE_TYPE_COUNTS_SQL = _CLEAN + """
+c AS (SELECT case_type, count(*) AS rows FROM cl WHERE case_type IS NOT NULL GROUP BY 1)
+SELECT case_type, rows, CAST(row_number() OVER (ORDER BY rows, case_type) AS INTEGER) AS position FROM c"""
+
+# Value frequencies of five frame columns, most frequent first.
+FRAME_VALUE_COUNTS_SQL = _CLEAN + """
+l AS (
+  SELECT 'language' AS column_name, language AS value FROM cl
+  UNION ALL SELECT 'gender', gender FROM cl
+  UNION ALL SELECT 'non_citizen', CAST(non_citizen AS VARCHAR) FROM cl
+  UNION ALL SELECT 'went_to_trial', CAST(went_to_trial AS VARCHAR) FROM cl
+  UNION ALL SELECT 'assigned_attorney', assigned_attorney FROM cl
+),
+c AS (SELECT column_name, value, count(*) AS count FROM l WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT column_name, value, count,
+  CAST(row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value) AS INTEGER) AS position
+FROM c"""
+
+
+def _stats(value: str) -> str:
+    return f"""count({value}) AS count, avg({value}) AS mean, stddev_samp({value}) AS std,
+  CAST(min({value}) AS DOUBLE) AS min, quantile_cont({value}, 0.25) AS q25, quantile_cont({value}, 0.5) AS q50,
+  quantile_cont({value}, 0.75) AS q75, CAST(max({value}) AS DOUBLE) AS max"""
+
+
+# Case duration statistics per case type.
+CASE_DURATION_BY_TYPE_SQL = _CLEAN + f"""
+x AS (SELECT case_type, CAST(age_of_case AS DOUBLE) AS v FROM cl WHERE case_type IS NOT NULL AND age_of_case IS NOT NULL)
+SELECT case_type, {_stats('v')} FROM x GROUP BY case_type"""
+
+_NUMERIC = (
+    "non_citizen", "only_acd", "case_dismissed", "sentenced_to_incarceration", "time_served",
+    "conditional_discharge", "sw_assigned", "investigator_assigned", "age_of_case", "went_to_trial",
+)
+
+# The eight statistics for every numeric frame column.
+FRAME_NUMERIC_SUMMARY_SQL = _CLEAN + "l AS (\n  " + "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS v FROM cl" for c in _NUMERIC
+) + f"""
+)
+SELECT column_name, {_stats('v')} FROM l GROUP BY column_name"""
+
+# The first five frame rows in the stated order.
+FRAME_PREVIEW_SQL = _CLEAN + """
+o AS (
+  SELECT case_id, person_id, sw_assign_date, inv_assign_date, case_close_date, docket_number, indictment_number, case_type
+  FROM cl
+  ORDER BY case_id NULLS FIRST, sw_assign_date NULLS FIRST, inv_assign_date NULLS FIRST, case_close_date NULLS FIRST,
+    person_id NULLS FIRST, docket_number NULLS FIRST, indictment_number NULLS FIRST
+  LIMIT 5
+)
+SELECT CAST(row_number() OVER (ORDER BY case_id NULLS FIRST, sw_assign_date NULLS FIRST, inv_assign_date NULLS FIRST,
+    case_close_date NULLS FIRST, person_id NULLS FIRST, docket_number NULLS FIRST, indictment_number NULLS FIRST)
+    AS INTEGER) AS position, *
+FROM o"""
+
+# Eligible cases numbered by case type, file number as text, close date and attorney.
+ORDERED_CASE_LIST_SQL = "WITH " + cohort_ctes() + """
+SELECT row_number() OVER (ORDER BY case_type NULLS LAST, cas_file_number NULLS LAST, case_close_date NULLS LAST,
+    assigned_attorney NULLS LAST) AS position, case_type, cas_file_number, case_close_date, assigned_attorney
+FROM ec"""
+
+
+def _eligible(as_of: str) -> str:
+    return "(WITH " + cohort_ctes(as_of) + " SELECT * FROM ec)"
+
+
+# Eligible cases on 2019-06-01 against 2019-07-01, as multisets.
+ELIGIBLE_CASES_DIFF_SQL = f"""
+WITH e AS (SELECT *, 1 AS _e, 0 AS _a FROM {_eligible('2019-07-01')}),
+a AS (SELECT *, 0 AS _e, 1 AS _a FROM {_eligible('2019-06-01')}),
+u AS (SELECT * FROM e UNION ALL SELECT * FROM a),
+g AS (SELECT * EXCLUDE (_e, _a), sum(_e) AS se, sum(_a) AS sa FROM u GROUP BY ALL)
+SELECT CASE WHEN se > sa THEN 'missing' ELSE 'extra' END AS side, CAST(abs(se - sa) AS BIGINT) AS copies,
+  * EXCLUDE (se, sa)
+FROM g WHERE se <> sa"""
