@@ -287,3 +287,61 @@ def disposition_outcome_mix(
         F.count(F.when(F.col("transferred") == 1, 1)).alias("transferred"),
         F.count(F.when(F.col("mental_health") == 1, 1)).alias("mental_health"),
     )
+
+
+def rolling_snapshots(
+    eligible: DataFrame,
+    names: DataFrame,
+    dates: Sequence[dt.date],
+    months: int,
+    rules_: EligibilityRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Eligible cases and people at each date, and file numbers entering and leaving the pool.
+
+    One pass flags, per file number, the dates at which it is eligible; entering and
+    leaving are then conditional counts over consecutive flags.
+    """
+    per_file = eligible.groupBy(FILE).agg(
+        *[F.max(flag_when(in_window(d, months))).alias(f"f{i}") for i, d in enumerate(dates)]
+    )
+    moves = per_file.agg(
+        *[
+            F.sum(F.when((F.col(f"f{i}") == 1) & (F.col(f"f{i - 1}") == 0), 1).otherwise(0)).alias(f"in{i}")
+            for i in range(1, len(dates))
+        ],
+        *[
+            F.sum(F.when((F.col(f"f{i}") == 0) & (F.col(f"f{i - 1}") == 1), 1).otherwise(0)).alias(f"out{i}")
+            for i in range(1, len(dates))
+        ],
+    )
+    counts = eligibility_by_window(eligible, names, dates, [months], rules_)
+
+    def long(df: DataFrame) -> DataFrame:
+        return df.select(
+            rows_of(
+                [
+                    F.struct(
+                        F.lit(d).alias("as_of"),
+                        (F.col(f"in{i}") if i else F.lit(None)).cast("bigint").alias("entered"),
+                        (F.col(f"out{i}") if i else F.lit(None)).cast("bigint").alias("left"),
+                    )
+                    for i, d in enumerate(dates)
+                ]
+            )
+        )
+
+    return counts.join(long(moves), "as_of").select("as_of", "cases", "people", "entered", "left")
+
+
+def audit_against_labels(results: DataFrame, labels: DataFrame, level: str) -> DataFrame:
+    """False positives and negatives of ``results`` (column ``id``) against ``labels`` (id, label)."""
+    found = results.select("id").filter(F.col("id").isNotNull()).distinct().withColumn("_in", F.lit(True))
+    lab = labels.filter(F.col("id").isNotNull() & F.col("label").isNotNull()).select(
+        "id", F.lower(F.col("label")).alias("label")
+    ).distinct()
+    joined = lab.join(found, "id", "left")
+    kind = (
+        F.when(F.col("label").startswith("no") & F.col("_in").isNotNull(), F.lit("false positive"))
+        .when(F.col("label").startswith("yes") & F.col("_in").isNull(), F.lit("false negative"))
+    )
+    return joined.select(F.lit(level).alias("level"), "id", kind.alias("kind")).filter(F.col("kind").isNotNull()).distinct()

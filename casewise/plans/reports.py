@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise.config import EXPORT_AS_OF
-from casewise.operators import reports, rules
+from casewise.operators import approx, reports, rules
 from casewise.plans.survey import cohort_cases, rules_for
 from casewise.sources.tables import Tables
 
@@ -70,3 +70,38 @@ def sentence_outcomes_by_type(spark: SparkSession, source_dir: str) -> DataFrame
 def disposition_outcome_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return reports.disposition_outcome_mix(t.case_files, t.dispositions)
+
+
+def approx_case_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_case_duration_quantiles(Tables(spark, source_dir).case_files)
+
+
+def approx_distinct_people(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_people(Tables(spark, source_dir).case_files)
+
+
+def approx_top_event_attorneys(spark: SparkSession, source_dir: str, top: int = 20) -> DataFrame:
+    return approx.approx_top_event_attorneys(Tables(spark, source_dir).case_events, top)
+
+
+def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
+    """Last day of every month from ``first``'s month to ``last``'s."""
+    out, y, m = [], first.year, first.month
+    while (y, m) <= (last.year, last.month):
+        nxt = dt.date(y + (m == 12), m % 12 + 1, 1)
+        out.append(nxt - dt.timedelta(days=1))
+        y, m = nxt.year, nxt.month
+    return out
+
+
+def rolling_eligibility_snapshots(
+    spark: SparkSession,
+    source_dir: str,
+    first: dt.date = dt.date(2018, 7, 31),
+    last: dt.date = dt.date(2019, 6, 30),
+    months: int = 6,
+) -> DataFrame:
+    """Eligible cases and people at each month end, with cases entering and leaving the pool."""
+    t = Tables(spark, source_dir)
+    eligible = rules.eligible_any_window(annotated_cases(t))
+    return reports.rolling_snapshots(eligible, t.name_records, month_ends(first, last), months)
