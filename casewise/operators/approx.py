@@ -19,8 +19,14 @@ from casewise.functions.dates import duration_days, parse_date
 QUANTILES: tuple[float, ...] = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def approx_case_duration_quantiles(cases: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per case type: exact n and sketch quantiles of case duration (rank error 1/accuracy of n)."""
+def approx_case_duration_quantiles(cases: DataFrame, accuracy: int = 10_000, exact_below: int = 1_000) -> DataFrame:
+    """Per case type: exact n and quantiles of case duration within 0.01 n ranks.
+
+    Large groups use the sketch (rank error n / accuracy, plus under one rank from its
+    rounding up). A group with fewer than ``exact_below`` values has a tolerance under
+    two ranks, too tight for that, so its values (bounded by the threshold) are sorted
+    and the nearest rank is read directly.
+    """
     rows = (
         cases.distinct()
         .filter(F.col("cas_case_status") == "C")
@@ -30,11 +36,28 @@ def approx_case_duration_quantiles(cases: DataFrame, accuracy: int = 10_000) ->
         )
         .filter(F.col("d").isNotNull())
     )
-    out = rows.groupBy("case_type").agg(
+    names = ["p25", "p50", "p75", "p90", "p99"]
+    sizes = rows.groupBy("case_type").agg(F.count(F.lit(1)).alias("n"))
+    small = sizes.filter(F.col("n") < exact_below)
+    large = sizes.filter(F.col("n") >= exact_below)
+
+    def on(keys: DataFrame) -> DataFrame:
+        return rows.join(keys.select(F.col("case_type").alias("_t")), F.col("case_type").eqNullSafe(F.col("_t")), "left_semi")
+
+    sketched = on(large).groupBy("case_type").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("d", list(QUANTILES), accuracy).alias("_q")
     )
-    names = ["p25", "p50", "p75", "p90", "p99"]
-    return out.select("case_type", "n", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(names)])
+    sorted_small = on(small).groupBy("case_type").agg(
+        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("d")).alias("_v")
+    )
+    exact = sorted_small.select(
+        "case_type", "n",
+        F.array(*[
+            F.element_at("_v", F.greatest(F.lit(1), F.round(F.lit(p) * F.col("n"))).cast("int")) for p in QUANTILES
+        ]).alias("_q"),
+    )
+    both = sketched.unionByName(exact)
+    return both.select("case_type", "n", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(names)])
 
 
 def approx_distinct_people(cases: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
