@@ -49,3 +49,29 @@ def load_case_exports(spark: SparkSession, source_dir: str, tables: tuple[str, .
     load_exports(spark, source_dir, tables)
     stats = [load_statistics(read_raw(spark, source_dir, t), t) for t in tables]
     return reduce(DataFrame.unionByName, stats)
+
+
+def read_raw_csv(spark: SparkSession, path: str, table: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """A quoted, comma-separated export with a header, every declared column as text, load rule applied.
+
+    The header must name every declared column; other columns are ignored.
+    """
+    df = (
+        spark.read.option("header", True)
+        .option("encoding", encoding)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("inferSchema", False)
+        .csv(path)
+    )
+    from casewise.sources.tables import conform, declared_schema
+
+    return apply_load_rule(conform(df, declared_schema(table), table))
+
+
+def load_directory(spark: SparkSession, directory: str, tables: tuple[str, ...] = EXPORT_TABLES) -> dict[str, DataFrame]:
+    """Load ``<table>.csv`` for each table in ``directory`` and store it under its own name."""
+    import os
+
+    return {t: store_table(read_raw_csv(spark, os.path.join(directory, f"{t}.csv"), t), t) for t in tables}
