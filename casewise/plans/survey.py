@@ -11,7 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.config import DEFAULT_RULES, EXPORT_AS_OF, SURVEY_RULES, EligibilityRules
+from casewise.config import (
+    DEFAULT_RULES,
+    EXPORT_AS_OF,
+    INVESTIGATOR_PURPOSE,
+    SOCIAL_WORK_CODE,
+    SURVEY_RULES,
+    EligibilityRules,
+)
 from casewise.operators import cleaning, cohort, frame, people, sampling
 from casewise.session import output_dir, reliable_checkpoint, store_table
 from casewise.sources.tables import Tables
@@ -24,7 +31,10 @@ def rules_for(as_of: dt.date = EXPORT_AS_OF, months: int = 6) -> EligibilityRule
 
 
 def cohort_cases(t: Tables, rules: EligibilityRules = DEFAULT_RULES) -> DataFrame:
-    return cohort.eligible_cases(t.case_files, t.dispositions, t.case_events, rules)
+    # The cohort reads events only at appearances; restricting them at the scan lets
+    # the purpose test reach Parquet.
+    appearances = t.where_in("case_events", "evt_purpose", rules.appearance_purposes)
+    return cohort.eligible_cases(t.case_files, t.dispositions, appearances, rules)
 
 
 def cohort_people(t: Tables, rules: EligibilityRules = DEFAULT_RULES, cases: DataFrame | None = None) -> DataFrame:
@@ -40,7 +50,10 @@ def cohort_frame(
     recomputed from the full case history each time; it is a small slice of the cases."""
     cases = reliable_checkpoint(cohort_cases(t, rules)) if cases is None else cases
     persons = reliable_checkpoint(cohort_people(t, rules, cases)) if persons is None else persons
-    return frame.sampling_frame(persons, cases, t.name_records, t.case_results, t.case_events, t.sentences)
+    # The frame reads only social-work results and investigator events.
+    results = t.where_in("case_results", "res_code", (SOCIAL_WORK_CODE,))
+    investigators = t.where_in("case_events", "evt_purpose", (INVESTIGATOR_PURPOSE,))
+    return frame.sampling_frame(persons, cases, t.name_records, results, investigators, t.sentences)
 
 
 def cohort_clean_frame(t: Tables, rules: EligibilityRules = DEFAULT_RULES, raw_frame: DataFrame | None = None) -> DataFrame:

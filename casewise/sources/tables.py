@@ -149,3 +149,15 @@ class Tables:
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.source_dir, table)
+
+    def where_in(self, table: str, column: str, values: tuple[str, ...]) -> DataFrame:
+        """The loaded table restricted to rows whose ``column`` is one of ``values``.
+
+        The test runs on the raw column, before the load rule, so it reaches the Parquet
+        scan as a pushed filter; it means the same as testing the loaded column because
+        no value is an unknown token.
+        """
+        if any(v in NULL_TOKENS for v in values):
+            raise ValueError("values must not be unknown-value tokens")
+        raw = read_raw(self.spark, self.source_dir, table).filter(F.col(column).isin(*values))
+        return apply_load_rule(raw) if table in EXPORT_COLUMNS else raw
