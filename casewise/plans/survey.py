@@ -158,3 +158,7 @@ class StoredTables:
         if table.startswith("_"):
             raise AttributeError(table)
         return self.spark.table(table)
+
+    def where_in(self, table: str, column: str, values: tuple[str, ...]) -> DataFrame:
+        """The stored table restricted to rows whose ``column`` is one of ``values``."""
+        return self.spark.table(table).filter(F.col(column).isin(*values))
