@@ -75,7 +75,7 @@ def find_licenses(
     templates = templates.select(
         "license",
         F.array_distinct(_shingles("words", lambda s: F.array_join(s, " "))).alias("shingles"),
-        _shingles("words", F.xxhash64).alias("hashes"),
+        _shingles("words", lambda s: F.xxhash64(s)).alias("hashes"),
     )
     known = templates.collect()
     size_class = {len(r["hashes"]): 1 << (len(r["hashes"]) - 1).bit_length() for r in known if r["hashes"]}
@@ -86,7 +86,7 @@ def find_licenses(
     )
 
     texts = docs.select(F.col(id_column).alias("id"), words_of(F.col(text_column).cast("string")).alias("words"))
-    places = F.filter(F.transform(_shingles("words", F.xxhash64), lambda h, n: F.when(h.isin(sought), n)), lambda n: n.isNotNull())
+    places = F.filter(F.transform(_shingles("words", lambda s: F.xxhash64(s)), lambda h, n: F.when(h.isin(sought), n)), lambda n: n.isNotNull())
     texts = texts.select("id", "words", places.alias("places")).where(F.size("places") > 0)
 
     def windows(size: int) -> Column:
@@ -101,7 +101,7 @@ def find_licenses(
         )
 
     cut = texts.select("id", F.explode(F.concat(*(windows(size) for size in sorted(set(size_class.values()))))).alias("window"))
-    cut = cut.select("id", "window.*").withColumn("hashes", _shingles("words", F.xxhash64))
+    cut = cut.select("id", "window.*").withColumn("hashes", _shingles("words", lambda s: F.xxhash64(s)))
     enough = F.size(F.filter("hashes", lambda h: h.isin(sought))) >= LEAST_CONTAINMENT * F.col("class") / 2
     banded = cut.where(enough).select("id", "class", "start", "words", F.posexplode(_band_values("hashes")).alias("band", "value"))
     candidates = banded.join(F.broadcast(templates), ["class", "band", "value"])

@@ -20,7 +20,7 @@ to buckets chosen by the whole string.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -292,7 +292,7 @@ def _without_repeats(docs: pa.Table, told: pa.Table, min_bytes: int, as_text: bo
     span = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
     return pa.table(
         {
-            "id": docs["id"],
+            **{name: docs[name] for name in docs.column_names if name not in ("text", "block")},
             "n_bytes": pa.array(block.ends - block.begins, pa.int64()),
             "removed": pa.array(spans, span),
             "kept": pa.array(kept, pa.string() if as_text else pa.binary()),
@@ -307,6 +307,7 @@ def remove_repeats(
     min_bytes: int = 50,
     as_text: bool = False,
     crowded: int = CROWDED,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each document without the bytes that a document with a smaller id already holds.
 
@@ -314,14 +315,15 @@ def remove_repeats(
     document with a smaller id. Strings are judged on the texts as given, never across
     documents; repeats within one document stay. Null texts count as empty. Rows with the
     same id never remove each other's text, and rows without an id count as the last ones.
-    Only the two named columns are read. The number of blocks and buckets is the session's
+    Only the two named columns and those in ``keep`` are read. The number of blocks and buckets is the session's
     ``spark.sql.shuffle.partitions``, so one of them must fit into a task's memory.
 
-    Returns (id_column, n_bytes, removed: array of start and length in bytes, kept). ``kept``
+    Returns (id_column, the columns in ``keep``, n_bytes, removed: array of start and length in bytes, kept). ``kept``
     is binary, or with ``as_text`` a string without characters that lost some of their bytes.
     """
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    carried = [F.col(name).alias(f"_kept{i}") for i, name in enumerate(keep)]
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"), *carried)
     texts = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
     blocks = texts.groupBy("block")
 
@@ -335,6 +337,7 @@ def remove_repeats(
     runs = blocks.cogroup(shared.groupBy("block")).applyInArrow(lambda a, b: _send_runs(a, b, min_bytes, n), RUNS_SCHEMA)
     first = runs.groupBy("bucket").applyInArrow(lambda table: _first_documents(table, min_bytes), FIRST_SCHEMA)
     first = first.unionByName(copies, allowMissingColumns=True)
-    schema = f"id long, n_bytes long, removed array<struct<start: long, length: long>>, kept {'string' if as_text else 'binary'}"
+    others = "".join(f"_kept{i} {docs.schema[name].dataType.simpleString()}, " for i, name in enumerate(keep))
+    schema = f"id long, {others}n_bytes long, removed array<struct<start: long, length: long>>, kept {'string' if as_text else 'binary'}"
     kept = blocks.cogroup(first.groupBy("block")).applyInArrow(lambda a, b: _without_repeats(a, b, min_bytes, as_text), schema)
-    return kept.withColumnRenamed("id", id_column)
+    return kept.withColumnsRenamed({"id": id_column} | {f"_kept{i}": name for i, name in enumerate(keep)})
