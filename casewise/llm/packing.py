@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ ROUNDS = 40
 STEP = 0.15
 PRICE_RANGE = 0.5
 KEPT_SHARE = 0.97
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 
 
@@ -114,20 +115,54 @@ def _best_fit(left: dict[int, int], plan: list[tuple[dict[int, int], int]], capa
     return [group for groups in by_room.values() for group in groups]
 
 
-def _encoded_words(tokenizer, known: dict[str, bytes], texts: list[str | None]) -> Iterator[bytes]:
-    """Token ids of each text as little-endian 32-bit numbers.
+class WordEncoder:
+    """Token ids of texts, put together from the remembered ids of their words.
 
-    Words between plain spaces and line breaks are encoded apart and remembered, which gives
-    the ids of the whole text for tokenizers that drop white space.
+    Words are what plain spaces and line breaks separate, which gives the ids of the whole
+    text for tokenizers that drop white space. New words are encoded many at a time with a
+    mark between them that no word can contain.
     """
-    split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-    new = list({w for words in split for w in words} - known.keys())
-    if len(known) + len(new) > KNOWN_WORDS:
-        known.clear()
-        new = list({w for words in split for w in words})
-    encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-    return (b"".join(map(known.__getitem__, words)) for words in split)
+
+    mark = " <between words> "
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.add_special_tokens([self.mark])
+        self.mark_id = self.tokenizer.token_to_id(self.mark)
+        self.ignores_case = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember new words; a full stop or comma after a letter is a token of its own."""
+        stems = {w: (w[:-1] if w[-1:] in (".", ",") and w[-2:-1].isalpha() else w) for w in words}
+        plain = {stem: stem.lower() if self.ignores_case and stem.isascii() else stem for stem in stems.values()}
+        new = [*({*plain.values(), ".", ","} - self.known.keys())]
+        groups = [new[i : i + 500] for i in range(0, len(new), 500)]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(list(map(self.mark.join, groups)), add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
+            packed = ids.tobytes()
+            self.known.update(zip(group, (packed[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist()))))
+        known = self.known
+        known.update({w: known[plain[stem]] + (b"" if stem is w else known[w[-1]]) for w, stem in stems.items()})
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit numbers; none for a null text."""
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        words = {w for row in split for w in row}
+        if len(self.known) + len(words) > KNOWN_WORDS:
+            self.known.clear()
+        self._learn(words - self.known.keys())
+        return (b"".join(map(self.known.__getitem__, row)) for row in split)
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process, which later tasks use again with all it remembers."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(path)
 
 
 def token_pieces(
@@ -145,14 +180,11 @@ def token_pieces(
     names = [id_column, "piece", "start", "length", "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer, known, end, size = Tokenizer.from_file(tokenizer_path), {}, np.uint32(end_id).tobytes(), 4 * capacity
+        encoder, end, size = word_encoder(tokenizer_path), np.uint32(end_id).tobytes(), 4 * capacity
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part, rows = batch.slice(at, 500), []
-                for row, ids in enumerate(_encoded_words(tokenizer, known, part.column(1).to_pylist())):
+                for row, ids in enumerate(encoder.encode(part.column(1).to_pylist())):
                     ids += end
                     rows += ((row, p, p * capacity, ids[s : s + size]) for p, s in enumerate(range(0, len(ids), size)))
                 document, piece, start, ids = zip(*rows)

@@ -13,6 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casewise.session import reliable_checkpoint
+
 DEPTH = 4
 MANY_VALUES = 20
 SIGNIFICANT = 1.96
@@ -53,6 +55,7 @@ def _templates(branches: DataFrame) -> DataFrame:
         many = values.groupBy("host", "template").agg((F.count("*") > MANY_VALUES).alias("many"))
         step = F.when(part == "", "").otherwise(F.concat(F.lit("/"), F.when(F.col("many"), "*").otherwise(part)))
         branches = branches.join(many, ["host", "template"]).withColumn("template", F.concat("template", step)).drop("many")
+        branches = reliable_checkpoint(branches)
     return branches
 
 
@@ -73,7 +76,7 @@ def judge_urls(pages: DataFrame, bad: Column, rules: dict[str, str], url_column:
     shape = F.slice(parts, 1, DEPTH)
     label = bad.cast("int")
     branches = pages.groupBy("host", shape.alias("shape")).agg(F.count(label).alias("labelled"), F.coalesce(F.sum(label), F.lit(0)).alias("bad"))
-    branches = _templates(branches)
+    branches = _templates(reliable_checkpoint(branches))
 
     templates = branches.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
     templates = templates.withColumn("parent", F.regexp_replace("template", "/[^/]*$", ""))
