@@ -1,16 +1,11 @@
-"""Approximate summaries with stated error bounds: quantiles, distinct counts, heavy hitters.
+"""Summaries of large tables: duration quantiles, distinct people, busiest attorneys.
 
-Quantiles use Spark's mergeable quantile sketch; distinct people use HyperLogLog++
-with an exact pass only for groups too small for the sketch to be exact; the most
-frequent attorneys come from mergeable frequent-item summaries built per partition
-and merged, so no count per attorney is ever made exactly.
+Quantiles are read from counts per duration, which stay few however many cases there are.
+Distinct people and the busiest attorneys come from Spark's mergeable sketches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,124 +14,50 @@ from casewise.functions.dates import duration_days, parse_date
 QUANTILES: tuple[float, ...] = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def approx_case_duration_quantiles(cases: DataFrame, accuracy: int = 10_000, exact_below: int = 1_000) -> DataFrame:
-    """Per case type: exact n and quantiles of case duration within 0.01 n ranks.
-
-    Large groups use the sketch (rank error n / accuracy, plus under one rank from its
-    rounding up). A group with fewer than ``exact_below`` values has a tolerance under
-    two ranks, too tight for that, so its values (bounded by the threshold) are sorted
-    and the nearest rank is read directly.
-    """
-    rows = (
+def approx_case_duration_quantiles(cases: DataFrame) -> DataFrame:
+    """Per case type: n and the nearest-rank quantiles of case duration in days."""
+    days = duration_days(parse_date("cas_open_date"), parse_date("cas_closed_date"))
+    counts = (
         cases.distinct()
         .filter(F.col("cas_case_status") == "C")
-        .select(
-            F.col("cas_case_detail").alias("case_type"),
-            duration_days(parse_date("cas_open_date"), parse_date("cas_closed_date")).alias("d"),
-        )
+        .select(F.col("cas_case_detail").alias("case_type"), days.alias("d"))
         .filter(F.col("d").isNotNull())
+        .groupBy("case_type", "d")
+        .agg(F.count(F.lit(1)).alias("c"))
     )
-    names = ["p25", "p50", "p75", "p90", "p99"]
-    sizes = rows.groupBy("case_type").agg(F.count(F.lit(1)).alias("n"))
-    small = sizes.filter(F.col("n") < exact_below)
-    large = sizes.filter(F.col("n") >= exact_below)
+    by_type = Window.partitionBy("case_type")
+    ranked = counts.withColumns({"n": F.sum("c").over(by_type), "upto": F.sum("c").over(by_type.orderBy("d"))})
 
-    def on(keys: DataFrame) -> DataFrame:
-        return rows.join(keys.select(F.col("case_type").alias("_t")), F.col("case_type").eqNullSafe(F.col("_t")), "left_semi")
+    def value_at(p: float):
+        rank = F.greatest(F.lit(1), F.round(F.lit(p) * F.col("n")))
+        return F.min(F.when(F.col("upto") >= rank, F.col("d"))).cast("int").alias(f"p{round(100 * p)}")
 
-    sketched = on(large).groupBy("case_type").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("d", list(QUANTILES), accuracy).alias("_q")
-    )
-    sorted_small = on(small).groupBy("case_type").agg(
-        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("d")).alias("_v")
-    )
-    exact = sorted_small.select(
-        "case_type", "n",
-        F.array(*[
-            F.element_at("_v", F.greatest(F.lit(1), F.round(F.lit(p) * F.col("n"))).cast("int")) for p in QUANTILES
-        ]).alias("_q"),
-    )
-    both = sketched.unionByName(exact)
-    return both.select("case_type", "n", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(names)])
+    return ranked.groupBy("case_type").agg(F.max("n").alias("n"), *map(value_at, QUANTILES))
 
 
-def approx_distinct_people(cases: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Per case type and close year: exact cases and approximate distinct people.
+def approx_distinct_people(cases: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Per case type and close year: exact cases and distinct people.
 
-    Groups whose sketch estimate is below ``exact_below`` are recounted exactly from
-    their own rows, so small counts are exact; large ones stay within the sketch's
-    relative error.
+    People are exact up to 2 ** ``log_entries`` in a group and within about two percent beyond.
     """
     rows = cases.filter(F.col("cas_case_status") == "C").select(
         F.col("cas_case_detail").alias("case_type"),
         F.year(parse_date("cas_closed_date")).alias("close_year"),
         "cas_file_number",
         "cas_aliasid",
-    ).filter(F.col("close_year").isNotNull())
-    keys = ["case_type", "close_year"]
-    sketch = rows.groupBy(*keys).agg(
-        F.count_distinct("cas_file_number").alias("cases"),
-        F.approx_count_distinct("cas_aliasid", rsd).alias("approx"),
-    )
-    small = sketch.filter(F.col("approx") < exact_below).select(*keys)
-    exact = (
-        rows.join(small, [rows[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("cas_aliasid").alias("exact"))
     )
-    joined = sketch.join(exact, [sketch[k].eqNullSafe(exact[k]) for k in keys], "left").select(
-        *[sketch[k] for k in keys], "cases", "approx", "exact"
-    )
-    return joined.select(
-        "case_type", F.col("close_year").cast("int").alias("close_year"), F.col("cases").cast("bigint").alias("cases"),
-        F.coalesce(F.col("exact"), F.col("approx")).cast("bigint").alias("people"),
+    return rows.filter(F.col("close_year").isNotNull()).groupBy("case_type", "close_year").agg(
+        F.count_distinct("cas_file_number").alias("cases"),
+        F.coalesce(F.expr(f"theta_sketch_estimate(theta_sketch_agg(cas_aliasid, {log_entries}))"), F.lit(0)).cast("bigint").alias("people"),
     )
 
 
-def frequent_items(values: DataFrame, column: str, k: int) -> DataFrame:
-    """Mergeable frequent-item summary of ``column``: at most ``k`` (item, lower-bound count) pairs.
-
-    Each partition summarises its own rows; the summaries (k rows each) are merged
-    and reduced once more. Every estimate undercounts by at most N / (k + 1).
-    The task functions are self-contained so they ship to executors by value.
-    """
-
-    def reduce_summary(counts: pd.Series, k: int) -> pd.Series:
-        """Keep the ``k`` largest counters after subtracting the (k+1)-th largest (a mergeable reduction)."""
-        counts = counts.sort_values(ascending=False)
-        if len(counts) <= k:
-            return counts
-        cut = counts.iloc[k]
-        kept = counts.iloc[:k] - cut
-        return kept[kept > 0]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for b in batches:
-            counts = counts.add(b[column].value_counts(), fill_value=0)
-            if len(counts) > 4 * k:
-                counts = reduce_summary(counts, k)
-        counts = reduce_summary(counts, k)
-        yield pd.DataFrame({"item": counts.index.astype(str), "count": counts.values.astype("int64")})
-
-    partial = values.select(column).filter(F.col(column).isNotNull()).mapInPandas(summarise, "item string, count long")
-    merged = partial.groupBy("item").agg(F.sum("count").alias("count"))
-
-    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        frame = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"item": [], "count": []})
-        counts = reduce_summary(frame.set_index("item")["count"], k) if len(frame) else pd.Series(dtype="int64")
-        yield pd.DataFrame({"item": counts.index.astype(str), "count": counts.values.astype("int64")})
-
-    return merged.coalesce(1).mapInPandas(final, "item string, count long")
-
-
-def approx_top_event_attorneys(case_events: DataFrame, top: int = 20, k: int = 400) -> DataFrame:
-    """The attorneys on most events, from a frequent-item summary (error at most N / (k + 1))."""
-    summary = frequent_items(case_events, "evt_attorney", k)
-    ranked = summary.orderBy(F.desc("count"), F.asc("item")).limit(top)
-    return ranked.select(
-        F.row_number().over(Window.orderBy(F.desc("count"), F.asc("item"))).cast("int").alias("rank"),
-        F.col("item").alias("attorney"),
-        F.col("count").cast("bigint").alias("estimate"),
+def approx_top_event_attorneys(case_events: DataFrame, top: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The attorneys on most events, estimated with ``tracked`` counters."""
+    named = case_events.filter(F.col("evt_attorney").isNotNull())
+    found = named.agg(F.expr(f"approx_top_k(evt_attorney, {top}, {tracked})").alias("items"))
+    order = Window.orderBy(F.desc("estimate"), "attorney")
+    return (
+        found.select(F.inline("items").alias("attorney", "estimate"))
+        .select(F.row_number().over(order).cast("int").alias("rank"), "attorney", F.col("estimate").cast("bigint").alias("estimate"))
     )

@@ -9,6 +9,7 @@ rows in seeded hash order, which plans as a per-partition top-n and one merge.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 from collections.abc import Sequence
 from functools import reduce
 
@@ -69,9 +70,13 @@ def with_strata(units: DataFrame) -> DataFrame:
 def largest_remainder(
     sizes: dict[tuple, int], weights: dict[tuple, float], total: int
 ) -> dict[tuple, int]:
-    """Allocate ``total`` in proportion to ``weights``, capped at ``sizes``, by largest remainder."""
+    """Allocate ``total`` in proportion to ``weights``, capped at ``sizes``, by largest remainder.
+
+    Remainders are compared exactly, so equal ones go by stratum key.
+    """
     if total >= sum(sizes.values()):
         return dict(sizes)
+    weights = {k: Fraction(w) for k, w in weights.items()}
     fixed: dict[tuple, int] = {}
     remaining = total
     while True:
@@ -79,7 +84,7 @@ def largest_remainder(
         x_sum = sum(weights[k] for k in open_keys)
         if not open_keys:
             return fixed
-        shares = {k: (remaining * weights[k] / x_sum if x_sum > 0 else 0.0) for k in open_keys}
+        shares = {k: (remaining * weights[k] / x_sum if x_sum > 0 else Fraction(0)) for k in open_keys}
         alloc = {k: math.floor(shares[k]) for k in open_keys}
         leftover = remaining - sum(alloc.values())
         by_fraction = sorted(open_keys, key=lambda k: (-(shares[k] - alloc[k]), k))

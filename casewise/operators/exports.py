@@ -25,7 +25,7 @@ NAME_EXPORT_FIELDS: tuple[str, ...] = (
 # One field: quoted (two quotes stand for one) or bare (no quote, no comma).
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 RECORD_PATTERN = rf"^{FIELD}(?:,{FIELD})*+\z"
-FIELD_PATTERN = rf'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
+FIELD_PATTERN = rf',("(?:[^"]++|"")*+"|[^,"]*+)'
 
 BLOCK_LINES = 100_000
 
@@ -79,7 +79,7 @@ def assemble_records(starts: DataFrame) -> DataFrame:
 def split_records(records: DataFrame, fields: tuple[str, ...] = NAME_EXPORT_FIELDS) -> DataFrame:
     """Records with ``fields_raw`` (array of raw field texts) and ``reason`` (NULL when valid)."""
     rec = F.col("record")
-    parts = F.regexp_extract_all(rec, F.lit(FIELD_PATTERN), 1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(FIELD_PATTERN), 1)
     well_quoted = rec.rlike(RECORD_PATTERN)
     out = records.withColumn("fields_raw", F.when(F.col("balanced") & well_quoted, parts))
     return out.withColumn(

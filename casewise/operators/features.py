@@ -76,11 +76,11 @@ def prior_case_count(cases: DataFrame) -> DataFrame:
 
 
 # Sentence length text: a number (or a range, whose upper end counts) and a unit.
-SENTENCE_LENGTH_PATTERN = r"^(?:[0-9]+-)?([0-9]+) ?(DAYS?|MOS?|MONTHS?|YRS?|YEARS?)$"
+SENTENCE_LENGTH_PATTERN = r"^(?:[0-9]+-)?0*([0-9]{1,5}) ?(DAYS?|MOS?|MONTHS?|YRS?|YEARS?)$"
 
 
 def release_date(start: Column, length: Column) -> Column:
-    """Start date plus the sentence length; NULL when either does not parse."""
+    """Start date plus the sentence length; NULL when either does not parse or the number has over five digits."""
     text = F.upper(F.trim(length))
     ok = text.rlike(SENTENCE_LENGTH_PATTERN)
     n = F.regexp_extract(text, SENTENCE_LENGTH_PATTERN, 1).cast("int")

@@ -62,7 +62,7 @@ def person_identity(names: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
-def resolve_alias_chains(names: DataFrame, max_steps: int | None = None) -> DataFrame:
+def resolve_alias_chains(names: DataFrame) -> DataFrame:
     """Every name record with the root of its alias chain and the links followed.
 
     Walkers advance one link per round by a join with the link table; a walker stops
@@ -76,9 +76,7 @@ def resolve_alias_chains(names: DataFrame, max_steps: int | None = None) -> Data
     active = links.select(F.col("id").alias(NAME_ID), F.col("id").alias("cur"), F.col("link").alias("next"),
                           F.array(F.col("id")).alias("path"))
     finished: list[DataFrame] = []
-    step = 0
     while True:
-        step += 1
         joined = active.join(lookup, F.col("next") == F.col("next_id"), "left")
         nxt, cur, path = F.col("next"), F.col("cur"), F.col("path")
         ends_here = nxt.isNull() | (nxt == cur)
@@ -105,7 +103,7 @@ def resolve_alias_chains(names: DataFrame, max_steps: int | None = None) -> Data
                 NAME_ID, nxt.alias("cur"), F.col("next_link").alias("next"), F.array_append(path, nxt).alias("path")
             )
         )
-        if active.isEmpty() or (max_steps is not None and step >= max_steps):
+        if active.isEmpty():
             break
     out = finished[0]
     for part in finished[1:]:
@@ -190,11 +188,10 @@ UNMAILABLE_FACILITY_KINDS: tuple[str, ...] = ("SHELTER", "HOSPITAL", "REHAB")
 def mailable_people(people: DataFrame, latest: DataFrame, facilities: DataFrame) -> DataFrame:
     """Eligible people whose latest address is a street that can receive mail.
 
-    The facility list is a fixed reference table of a few hundred rows, so its
-    streets are broadcast to the address rows.
+    Streets of facilities that take no personal mail are excluded.
     """
     street = normalized_street("adr_street1")
-    facility_streets = F.broadcast(
+    facility_streets = (
         facilities.filter(F.col("facility_kind").isin(*UNMAILABLE_FACILITY_KINDS))
         .select(normalized_street("street").alias("_street"))
         .distinct()
@@ -216,20 +213,22 @@ def mailable_people(people: DataFrame, latest: DataFrame, facilities: DataFrame)
 STREET_ABBREVIATIONS: tuple[tuple[str, str], ...] = (
     ("STREET", "ST"), ("AVENUE", "AVE"), ("BOULEVARD", "BLVD"), ("ROAD", "RD"), ("PLACE", "PL"),
     ("DRIVE", "DR"), ("LANE", "LN"), ("COURT", "CT"), ("TERRACE", "TER"), ("PARKWAY", "PKWY"),
-    ("HIGHWAY", "HWY"), ("SQUARE", "SQ"), ("EAST", "E"), ("WEST", "W"), ("NORTH", "N"), ("SOUTH", "S"),
+    ("HIGHWAY", "HWY"), ("SQUARE", "SQ"),
 )
-UNIT_PATTERN = r"(?:^|\s)(?:APT|APARTMENT|UNIT|STE|SUITE|RM|ROOM|FL|FLOOR|#)\.?\s*#?\s*([0-9A-Z-]+)$"
+DIRECTION_ABBREVIATIONS: tuple[tuple[str, str], ...] = (("EAST", "E"), ("WEST", "W"), ("NORTH", "N"), ("SOUTH", "S"))
+# A unit word stands apart from its number, unless the number starts with a digit.
+UNIT_PATTERN = r"(?:^|\s)(?:(?:APT|APARTMENT|UNIT|STE|SUITE|RM|ROOM|FL|FLOOR)(?:\s*#\s*|\s+|(?=[0-9]))|#\s*)([0-9A-Z-]+)$"
 
 
 def standardize_addresses(addresses: DataFrame) -> DataFrame:
     """Postal form of each address: upper case, single spaces, suffix abbreviations, unit split out, 5-digit zip.
 
-    ``mailable`` is false for missing or homeless streets; ``zip_valid`` tells whether
+    Only the last word of a street is abbreviated as its suffix, and a direction only
+    where it precedes the street's name. ``mailable`` is false for missing or homeless
+    streets and without a city or zip; ``zip_valid`` tells whether
     a five-digit zip was found.
     """
     street = F.upper(collapse_spaces(F.regexp_replace(F.col("adr_street1"), r"[.,]", " ")))
-    for word, abbr in STREET_ABBREVIATIONS:
-        street = F.regexp_replace(street, rf"\b{word}\b", abbr)
     second = F.upper(collapse_spaces(F.regexp_replace(F.col("adr_street2"), r"[.,]", " ")))
     unit_in_street = F.regexp_extract(street, UNIT_PATTERN, 1)
     unit_in_second = F.regexp_extract(second, UNIT_PATTERN, 1)
@@ -239,6 +238,11 @@ def standardize_addresses(addresses: DataFrame) -> DataFrame:
         F.when(second.isNotNull() & (second != ""), second),
     )
     street_only = F.trim(F.regexp_replace(street, UNIT_PATTERN, ""))
+    suffixes = "|".join(word for pair in STREET_ABBREVIATIONS for word in pair)
+    for word, abbr in STREET_ABBREVIATIONS:
+        street_only = F.regexp_replace(street_only, rf"(?<=\S )(?<!^[0-9]{{1,6}} ){word}$", abbr)
+    for word, abbr in DIRECTION_ABBREVIATIONS:
+        street_only = F.regexp_replace(street_only, rf"^([0-9-]+ ){word} (?!(?:{suffixes})$)", f"$1{abbr} ")
     zip5 = F.regexp_extract(F.coalesce(F.col("adr_zipcode"), F.lit("")), r"([0-9]{5})", 1)
     out = addresses.select(
         "adr_nameid",
@@ -254,7 +258,11 @@ def standardize_addresses(addresses: DataFrame) -> DataFrame:
         {
             "zip_valid": F.col("zip5").isNotNull(),
             "mailable": F.coalesce(
-                F.col("street").isNotNull() & ~F.col("street").isin(*UNMAILABLE_STREETS), F.lit(False)
+                F.col("street").isNotNull()
+                & ~F.col("street").isin(*UNMAILABLE_STREETS)
+                & F.col("city").isNotNull()
+                & F.col("zip5").isNotNull(),
+                F.lit(False),
             ),
         }
     )

@@ -205,10 +205,6 @@ def raked_weights(responses: DataFrame, population: DataFrame, as_of: dt.date) -
     spark = responses.sparkSession
     if not cells:
         return spark.createDataFrame([], "person_id string, gender_group string, age_group string, weight double")
-    # Scale the age targets to the gender total so both margins share one grand total.
-    total_g = sum(g_target.values())
-    total_a = sum(a_target.values())
-    a_target = {k: v * total_g / total_a for k, v in a_target.items()}
     weights = rake(cells, g_target, a_target)
     table = spark.createDataFrame([(g, a, w) for (g, a), w in weights.items()], "gender_group string, age_group string, weight double")
     return resp.join(F.broadcast(table), ["gender_group", "age_group"]).select("person_id", "gender_group", "age_group", "weight")

@@ -2,19 +2,9 @@
 
 from __future__ import annotations
 
-from casewise.plans.survey_sql import clean_ctes, demographics_select, loaded
+from casewise.plans.sql_text import loaded
 
 # One row per person of the cleaned frame, represented by their latest case.
-PERSON_LEVEL_FRAME_SQL = "WITH " + clean_ctes() + """,
-r AS (
-  SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY case_close_date DESC NULLS LAST, case_id DESC NULLS LAST,
-      sw_assign_date NULLS FIRST, inv_assign_date NULLS FIRST) AS rn,
-    count(*) OVER (PARTITION BY person_id) AS frame_rows
-  FROM cl
-),
-c AS (SELECT person_id, count(DISTINCT case_id) AS cases FROM cl GROUP BY 1)
-SELECT r.person_id, case_id, case_close_date, case_type, gender, language, went_to_trial, indicted, c.cases, frame_rows
-FROM r JOIN c ON c.person_id = r.person_id WHERE rn = 1"""
 
 # Response rate and verdict per wave.
 RESPONSE_RATE_SQL = """
@@ -62,20 +52,6 @@ SELECT question, resp_n, resp_mean, CASE WHEN resp_n >= 2 THEN resp_var END AS r
 FROM s"""
 
 # Stratum-weighted answer means of wave-3 respondents.
-WEIGHTED_ESTIMATES_SQL = f"""
-WITH nr AS ({loaded('name_records')}),
-pop AS (SELECT person_id, coalesce(gender[1], 'unknown') AS stratum FROM ({demographics_select('nr')})),
-sz AS (SELECT stratum, count(*) AS n FROM pop GROUP BY 1),
-f AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY response_id) AS rn
-                 FROM survey_responses WHERE wave = 3 AND responded = 1) WHERE rn = 1
-),
-r AS (SELECT f.*, pop.stratum FROM f JOIN pop USING (person_id)),
-rc AS (SELECT stratum, count(*) AS k FROM r GROUP BY 1),
-w AS (SELECT r.*, sz.n / rc.k AS w FROM r JOIN sz USING (stratum) JOIN rc USING (stratum)),
-l AS (""" + " UNION ALL ".join(f"SELECT w, 'q{i}' AS question, q{i} AS y FROM w" for i in range(1, 9)) + """)
-SELECT question, sum(w * y) / sum(w) AS estimate, count(*) AS respondents, sum(w) AS weight_sum
-FROM l WHERE y IS NOT NULL GROUP BY question"""
 
 _PAIRS = (("q1", "q2"), ("q1", "q3"), ("q2", "q4"), ("q3", "q5"), ("q5", "q6"), ("q7", "q8"))
 

@@ -3,27 +3,9 @@
 from __future__ import annotations
 
 from casewise.config import MENTAL_HEALTH_CODES
-from casewise.plans.survey_sql import clean_ctes, cohort_ctes, frame_ctes, loaded, parsed_date, sql_list
+from casewise.plans.sql_text import loaded, parsed_date, sql_list
 
 # Appearances, first-appearance disposal and same-day cases per eligible case.
-APPEARANCE_FEATURES_SQL = (
-    "WITH "
-    + cohort_ctes()
-    + f""",
-app AS (
-  SELECT evt_file_number, count(DISTINCT {parsed_date('evt_event_date')}) AS n
-  FROM ev WHERE evt_purpose IN ('NCD', 'ARR', 'TRIL', 'OPEN', 'RW', 'DISP') GROUP BY 1
-),
-c AS (
-  SELECT cas_file_number,
-    max(CASE WHEN case_open_date IS NULL OR case_close_date IS NULL THEN NULL
-             WHEN case_open_date = case_close_date THEN 1 ELSE 0 END) AS single_day_case
-  FROM ec GROUP BY 1
-)
-SELECT cas_file_number, coalesce(n, 0) AS appearances, CASE WHEN coalesce(n, 0) = 1 THEN 1 ELSE 0 END AS disposed_at_first,
-  single_day_case
-FROM c LEFT JOIN app ON app.evt_file_number = c.cas_file_number"""
-)
 
 # Earlier cases of the same person for every (case, person).
 PRIOR_CASE_COUNT_SQL = f"""
@@ -70,42 +52,8 @@ SELECT snt_file_number, ['none', 'unknown', 'local', 'upstate'][max(rk) + 1] AS
 FROM k GROUP BY snt_file_number"""
 
 # Bail and referral indicators per eligible case.
-CASE_REFERRALS_SQL = (
-    "WITH "
-    + cohort_ctes()
-    + f""",
-rs AS ({loaded('case_results')}),
-f AS (SELECT DISTINCT cas_file_number FROM ec)
-SELECT cas_file_number,
-  CASE WHEN EXISTS (SELECT 1 FROM rs WHERE res_file_number = cas_file_number AND res_code = 'BAIL SET') THEN 1 ELSE 0 END AS bail_set,
-  CASE WHEN EXISTS (SELECT 1 FROM rs WHERE res_file_number = cas_file_number AND res_code = 'BAIL POSTED') THEN 1 ELSE 0 END AS bail_posted,
-  CASE WHEN EXISTS (SELECT 1 FROM rs WHERE res_file_number = cas_file_number AND res_code = 'ROR') THEN 1 ELSE 0 END AS released_ror,
-  CASE WHEN EXISTS (SELECT 1 FROM rs WHERE res_file_number = cas_file_number AND res_code = 'REMAND') THEN 1 ELSE 0 END AS remanded,
-  CASE WHEN EXISTS (SELECT 1 FROM rs WHERE res_file_number = cas_file_number AND res_code = 'SW ASSIGNED') THEN 1 ELSE 0 END
-    AS social_work_referral,
-  CASE WHEN EXISTS (SELECT 1 FROM rs WHERE res_file_number = cas_file_number AND res_code IN ('INV REQUESTED', 'INV ASSIGNED'))
-         OR EXISTS (SELECT 1 FROM ev WHERE evt_file_number = cas_file_number AND evt_purpose = 'INVR') THEN 1 ELSE 0 END
-    AS investigation_referral
-FROM f"""
-)
 
 # Eligible cases with no ACD (6 months) or conditional discharge (12 months) running on 2019-07-01.
-FULLY_CLOSED_CASES_SQL = (
-    "WITH "
-    + cohort_ctes()
-    + f""",
-sn AS ({loaded('sentences')}),
-open_acd AS (
-  SELECT dsp_file_number AS f FROM dp WHERE dsp_action IN ('ACD', 'MACD', 'FACD')
-    AND ({parsed_date('dsp_date')} IS NULL OR {parsed_date('dsp_date')} + INTERVAL 6 MONTH > DATE '2019-07-01')
-),
-open_cd AS (
-  SELECT snt_file_number AS f FROM sn WHERE snt_type = 'COND DISC'
-    AND ({parsed_date('snt_date')} IS NULL OR {parsed_date('snt_date')} + INTERVAL 12 MONTH > DATE '2019-07-01')
-)
-SELECT * FROM ec
-WHERE cas_file_number NOT IN (SELECT f FROM open_acd) AND cas_file_number NOT IN (SELECT f FROM open_cd)"""
-)
 
 # Cases sharing a person with a case that had a mental-health outcome.
 CASES_OF_FLAGGED_SQL = f"""
@@ -135,51 +83,5 @@ m AS (
 SELECT * FROM m WHERE alias_set = 1 OR client_set = 1"""
 
 # Age group, female and felony-indictment indicators per cleaned-frame row.
-DEMOGRAPHIC_STRATA_SQL = (
-    "WITH "
-    + clean_ctes()
-    + """,
-a AS (SELECT *, CAST(floor((case_open_date - dob) / 365.2425) AS INTEGER) AS age FROM cl)
-SELECT person_id, case_id, sw_assign_date, inv_assign_date, age,
-  CASE WHEN age < 18 THEN '<18' WHEN age < 25 THEN '18-24' WHEN age < 35 THEN '25-34' WHEN age < 50 THEN '35-49'
-       WHEN age IS NOT NULL THEN '50+' END AS age_group,
-  CASE WHEN gender IS NULL THEN NULL WHEN gender = 'F' THEN 1 ELSE 0 END AS female,
-  CASE WHEN case_type = 'FELONY' AND indicted THEN 1 ELSE 0 END AS felony_indictment,
-  went_to_trial
-FROM a"""
-)
 
 # Counts of what the frame cleaning dropped, moved and rewrote.
-IDENTIFIER_REPAIR_REPORT_SQL = (
-    "WITH "
-    + frame_ctes()
-    + """,
-x AS (
-  SELECT docket_number AS d, indictment_number AS i,
-    (docket_number IS NULL OR regexp_matches(docket_number, '[0-9]NY*[0-9]')
-     OR contains(docket_number, 'CN') OR contains(docket_number, '/')) AS local,
-    (docket_number IS NOT NULL OR indictment_number IS NOT NULL) AS has_id,
-    coalesce(contains(docket_number, '/') OR contains(docket_number, '-'), false) AS a,
-    coalesce(contains(indictment_number, 'NY'), false) AS b
-  FROM sf
-),
-y AS (
-  SELECT *, local AND has_id AS kept, CASE WHEN a THEN d WHEN b THEN NULL ELSE i END AS mv FROM x
-),
-z AS (
-  SELECT *, regexp_replace(regexp_replace(mv, '0*([0-9]{4}[A-Z]*)/1', '\\1-201', 'g'),
-                           '([0-9]{3}[A-Z]*)/1', '0\\1-201', 'g') AS rw FROM y
-)
-SELECT * FROM (VALUES
-  ('frame_rows', (SELECT count(*) FROM z)),
-  ('out_of_county', (SELECT count(*) FROM z WHERE NOT local)),
-  ('no_identifier', (SELECT count(*) FROM z WHERE local AND NOT has_id)),
-  ('moved_to_indictment', (SELECT count(*) FROM z WHERE kept AND a AND NOT b)),
-  ('moved_to_docket', (SELECT count(*) FROM z WHERE kept AND b AND NOT a AND d IS NULL)),
-  ('indictment_cleared', (SELECT count(*) FROM z WHERE kept AND b AND NOT a AND d IS NOT NULL)),
-  ('swapped', (SELECT count(*) FROM z WHERE kept AND a AND b)),
-  ('rewritten', (SELECT count(*) FROM z WHERE kept AND mv IS NOT NULL AND rw <> mv AND rw <> '')),
-  ('emptied', (SELECT count(*) FROM z WHERE kept AND mv IS NOT NULL AND rw = '')),
-  ('kept_rows', (SELECT count(*) FROM z WHERE kept))
-) AS t(measure, rows)"""
-)

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from casewise.plans.survey_sql import demographics_select, loaded, parsed_date, people_ctes
+from casewise.plans.sql_text import loaded, parsed_date
 
 _ADDRESS_DATE = ("M/d/yyyy", "yyyyMMdd", "yyyy-MM-dd")
 
 # Every person's name records collapsed into one demographic row.
-PERSON_DEMOGRAPHICS_SQL = f"""
-WITH nr AS ({loaded('name_records')})
-{demographics_select('nr')}"""
 
 # Current name, first known codes and state ids per person.
 PERSON_IDENTITY_SQL = f"""
@@ -85,20 +82,3 @@ la AS (
 LATEST_ADDRESS_SQL = "WITH " + latest_address_ctes() + "\nSELECT * FROM la"
 
 # Eligible people (2019-07-01, six months) whose latest address can receive mail.
-MAILABLE_PEOPLE_SQL = (
-    "WITH "
-    + people_ctes()
-    + ",\n"
-    + latest_address_ctes(with_names=False)
-    + """,
-fac AS (
-  SELECT DISTINCT upper(regexp_replace(trim(street), ' +', ' ', 'g')) AS s FROM facilities
-  WHERE facility_kind IN ('SHELTER', 'HOSPITAL', 'REHAB')
-),
-m AS (SELECT la.*, upper(regexp_replace(trim(adr_street1), ' +', ' ', 'g')) AS s FROM la
-      WHERE person_id IN (SELECT person_id FROM ep))
-SELECT person_id, adr_street1, adr_street2, adr_city, adr_state, adr_zipcode, adr_date FROM m
-WHERE s IS NOT NULL AND s <> '' AND s NOT IN ('HOMELESS', 'UNDOMICILED')
-  AND NOT contains(s, 'SHELTER') AND NOT contains(s, 'HOSPITAL') AND NOT contains(s, 'REHAB')
-  AND s NOT IN (SELECT s FROM fac)"""
-)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from casewise.plans.survey_sql import loaded
+from casewise.plans.sql_text import loaded
 
 # Case numbers that are NULL or on more than one row.
 CASE_KEY_VIOLATIONS_SQL = """

@@ -3,35 +3,9 @@
 from __future__ import annotations
 
 from casewise.config import MENTAL_HEALTH_CODES, TRANSFER_CODES
-from casewise.plans.survey_sql import cohort_ctes, loaded, parsed_date, sql_list
+from casewise.plans.sql_text import loaded, parsed_date, sql_list
 
 # Why each distinct case row is or is not eligible (2019-07-01, six months).
-EXCLUSION_REASONS_SQL = (
-    "WITH "
-    + cohort_ctes()
-    + f""",
-rows AS (SELECT DISTINCT * FROM cf),
-openp AS (SELECT DISTINCT cas_aliasid FROM cf WHERE cas_case_status IS NOT NULL AND cas_case_status <> 'C'),
-trf AS (SELECT DISTINCT dsp_file_number FROM dp WHERE dsp_action IN ({sql_list(TRANSFER_CODES)})),
-one AS (
-  SELECT evt_file_number FROM ev WHERE evt_purpose IN ('NCD', 'ARR', 'TRIL', 'OPEN', 'RW', 'DISP')
-  GROUP BY evt_file_number HAVING count(DISTINCT evt_attorney) = 1),
-mh AS (
-  SELECT DISTINCT m.cas_aliasid FROM cf m JOIN dp ON m.cas_file_number = dp.dsp_file_number
-  WHERE dp.dsp_action IN ({sql_list(MENTAL_HEALTH_CODES)}))
-SELECT cas_file_number, cas_aliasid, cas_case_status, cas_closed_date,
-  CASE
-    WHEN cas_case_status IS NULL OR cas_case_status <> 'C' THEN 'not closed'
-    WHEN NOT coalesce({parsed_date('cas_closed_date')} > DATE '2019-07-01' - INTERVAL 6 MONTH
-                      AND {parsed_date('cas_closed_date')} <= DATE '2019-07-01', false) THEN 'outside window'
-    WHEN cas_aliasid IN (SELECT cas_aliasid FROM openp) THEN 'open case'
-    WHEN cas_file_number IN (SELECT dsp_file_number FROM trf) THEN 'transferred'
-    WHEN cas_file_number NOT IN (SELECT evt_file_number FROM one) THEN 'not single attorney'
-    WHEN cas_aliasid IN (SELECT cas_aliasid FROM mh) THEN 'mental health'
-    ELSE 'eligible'
-  END AS reason
-FROM rows"""
-)
 
 # Closed cases per closing month and case type, with mean duration.
 MONTHLY_CLOSURES_SQL = f"""
@@ -68,19 +42,6 @@ FROM cf WHERE cas_aliasid IS NOT NULL
 GROUP BY cas_aliasid"""
 
 # Cases, closed and eligible cases per attorney (2019-07-01, six months).
-ATTORNEY_CASELOAD_SQL = (
-    "WITH "
-    + cohort_ctes()
-    + """,
-el AS (SELECT assigned_attorney, count(DISTINCT cas_file_number) AS eligible FROM ec GROUP BY 1),
-ca AS (
-  SELECT cas_atty AS attorney, count(DISTINCT cas_file_number) AS cases,
-    count(DISTINCT CASE WHEN cas_case_status = 'C' THEN cas_file_number END) AS closed
-  FROM cf WHERE cas_atty IS NOT NULL GROUP BY 1)
-SELECT attorney, cases, closed, coalesce(eligible, 0) AS eligible,
-  CASE WHEN closed > 0 THEN coalesce(eligible, 0) / closed END AS share
-FROM ca LEFT JOIN el ON el.assigned_attorney = ca.attorney"""
-)
 
 # Sentence types by case type, counting sentenced cases.
 SENTENCE_OUTCOMES_BY_TYPE_SQL = f"""

@@ -27,7 +27,7 @@ def streaming_single_attorney(spark: SparkSession, source_dir: str) -> DataFrame
 def streaming_export_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Name records parsed from the streamed export lines; malformed records in the quarantine."""
     root = _run_folder(spark, "export_ingest")
-    records, _ = ingest.run_export_ingest(ingest.table_stream(spark, source_dir, "export_lines"), root)
+    records, _ = ingest.run_export_ingest(ingest.table_stream(spark, source_dir, "export_lines"), root, ended=True)
     return records
 
 

@@ -22,12 +22,11 @@ from casewise.sources.tables import apply_load_rule, declared_schema
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A table's Parquet files under ``folder`` read as a stream (new files arrive as batches)."""
+    """A table, one Parquet file or a folder of them, read as a stream; new files arrive as batches."""
     return (
         spark.readStream.schema(spark.read.parquet(os.path.join(folder, f"{table}.parquet")).schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(os.path.join(folder, f"{table}*.parquet"))
     )
 
 
@@ -60,11 +59,13 @@ def run_single_attorney(events: DataFrame, checkpoint: str, output: str) -> Data
     return events.sparkSession.read.parquet(output)
 
 
-def run_export_ingest(lines: DataFrame, root: str, block_lines: int = exports.BLOCK_LINES) -> tuple[DataFrame, DataFrame]:
+def run_export_ingest(
+    lines: DataFrame, root: str, block_lines: int = exports.BLOCK_LINES, ended: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Parse streamed export lines file by file as each file completes; (records, quarantine).
 
-    A file is complete once a line of a later file has arrived, or when the stream
-    ends. Landed lines, emitted records and quarantined records are batch tables with
+    A file is complete once a line of a later file has arrived, or when the caller says
+    that the feed has ``ended``; until then the last file waits for the next run. Landed lines, emitted records and quarantined records are batch tables with
     ledgers, so a restart resumes where the last recorded write ended.
     """
     spark = lines.sparkSession
@@ -104,7 +105,8 @@ def run_export_ingest(lines: DataFrame, root: str, block_lines: int = exports.BL
         .foreachBatch(write).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    emit(upto_exclusive=False)
+    if ended:
+        emit(upto_exclusive=False)
     record_schema = T.StructType(
         [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
         + [T.StructField(c, T.StringType()) for c in exports.NAME_EXPORT_FIELDS]

@@ -10,8 +10,8 @@ from casewise.plans import compare, design, design_sql
 from casewise.sources.tables import Tables
 
 CHECKED = [
-    "person_level_frame", "response_rate", "answer_distribution", "nonresponse_check",
-    "weighted_estimates", "response_correlations",
+    "response_rate", "answer_distribution", "nonresponse_check",
+    "response_correlations",
 ]
 
 

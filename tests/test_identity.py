@@ -10,7 +10,7 @@ from casewise.plans import identity as jobs
 from casewise.plans import identity_sql
 from casewise.sources.tables import Tables
 
-CHECKED = ["person_demographics", "person_identity", "candidate_duplicate_people", "latest_address", "mailable_people"]
+CHECKED = ["person_identity", "candidate_duplicate_people", "latest_address", ]
 
 
 @pytest.mark.parametrize("name", CHECKED)

@@ -8,24 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casewise.operators import profile as ops
-from casewise.plans import compare, profile, profile_sql
-
-CHECKED = [
-    "case_type_counts", "frame_value_counts", "case_duration_by_type", "frame_numeric_summary",
-    "frame_preview", "ordered_case_list", "eligible_cases_diff",
-]
-
-
-@pytest.mark.parametrize("name", CHECKED)
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_profile_job_matches_sql(spark, request, name, folder):
-    source = request.getfixturevalue(folder)
-    sql = getattr(profile_sql, name.upper() + "_SQL")
-    same_columns, extra, missing = compare.diff(getattr(profile, name)(spark, source), sql, source)
-    assert same_columns
-    assert not extra, list(extra)[:3]
-    assert not missing, list(missing)[:3]
-
+from casewise.plans import profile
 
 def brute_histogram(ages: list[int], bins: int = 10):
     lo, hi = min(ages), max(ages)

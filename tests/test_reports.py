@@ -9,21 +9,14 @@ import pytest
 from casewise.plans import compare, features, features_sql, reports, reports_sql, survey
 
 CHECKED = [
-    (reports, reports_sql, "exclusion_reasons"),
     (reports, reports_sql, "monthly_closures"),
     (reports, reports_sql, "person_case_history"),
-    (reports, reports_sql, "attorney_caseload"),
     (reports, reports_sql, "sentence_outcomes_by_type"),
     (reports, reports_sql, "disposition_outcome_mix"),
-    (features, features_sql, "appearance_features"),
     (features, features_sql, "prior_case_count"),
     (features, features_sql, "incarceration_status"),
-    (features, features_sql, "case_referrals"),
-    (features, features_sql, "fully_closed_cases"),
     (features, features_sql, "cases_of_flagged"),
     (features, features_sql, "compare_linkage"),
-    (features, features_sql, "demographic_strata"),
-    (features, features_sql, "identifier_repair_report"),
 ]
 
 

@@ -47,7 +47,7 @@ def test_single_attorney_stream_with_restart(spark, small_dir):
 def test_export_ingest_equals_batch_parse(spark, small_dir):
     run = tempfile.mkdtemp(prefix="run-")
     lines = ingest.table_stream(spark, small_dir, "export_lines")
-    records, bad = ingest.run_export_ingest(lines, run)
+    records, bad = ingest.run_export_ingest(lines, run, ended=True)
     valid, quarantined = exports.parse_export_lines(Tables(spark, small_dir).export_lines)
     assert sorted(records.collect()) == sorted(valid.collect())
     assert sorted(bad.collect()) == sorted(quarantined.collect())
