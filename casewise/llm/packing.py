@@ -4,9 +4,10 @@ How pieces share sequences is planned on the histogram of their lengths, which i
 however many documents there are. A configuration is a set of lengths that fits into one
 sequence. The linear program asks how often to use each configuration so that every piece
 finds a place. It is solved by multiplicative weights: each length has a price that rises
-while much of it is left to place, and a knapsack dynamic program over the capacity finds
+while much of it is left to place, and long pieces, which are hard to place late, cost more than
+their share of the room. A knapsack dynamic program over the capacity finds
 the dearest configurations at these prices. Their shares are rounded down to whole
-sequences, with a small part of each held back, so that the rest has pieces of every length
+sequences, with a tenth of each held back, so that the rest has pieces of every length
 left to fill gaps with. That rest is packed best-fit, longest pieces first.
 
 Spark then numbers the pieces of each length and looks up the place of each number.
@@ -27,9 +28,10 @@ from pyspark.sql import functions as F
 from casewise.session import reliable_checkpoint
 
 ROUNDS = 40
-STEP = 0.15
-PRICE_RANGE = 0.5
-KEPT_SHARE = 0.97
+STEP = 0.5
+PRICE_RANGE = 0.05
+PRICE_POWER = 1.1
+KEPT_SHARE = 0.9
 KNOWN_WORDS = 1_000_000
 
 
@@ -53,7 +55,7 @@ def configuration_shares(lengths: np.ndarray, counts: np.ndarray, capacity: int)
     """How often to use each configuration (indexes of lengths) to place nearly all pieces."""
     left, shares = counts.astype(float), Counter()
     for _ in range(ROUNDS):
-        prices = lengths * np.exp(PRICE_RANGE * (left / counts - 1))
+        prices = (lengths / capacity) ** PRICE_POWER * np.exp(PRICE_RANGE * (left / counts - 1))
         prices[left < 1] = 0
         choice = _fill_table(lengths, prices, capacity).tolist()
         for seed in np.flatnonzero(left >= 1)[::-1].tolist():
