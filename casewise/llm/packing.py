@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from casewise.session import reliable_checkpoint
 
 ROUNDS = 40
-STEP = 0.5
-PRICE_RANGE = 0.05
+STEP = 1.0
+PRICE_RANGE = 0.02
 PRICE_POWER = 1.1
 KEPT_SHARE = 0.9
 KNOWN_WORDS = 1_000_000
