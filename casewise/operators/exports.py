@@ -5,7 +5,8 @@ is odd. Whether a line starts a record depends only on the parity of the quotes
 all earlier lines of its file, so the split is a prefix sum. It is computed in two
 levels: within fixed blocks of line numbers (a bounded window each), and across the
 blocks of a file (a small table of block totals). No file, however large, is held
-in one task; only a record's own lines are gathered together.
+in one task; only a record's own lines are gathered together. A record whose quote never
+closes would run to the end of its file, so only its first line is kept.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from casewise.config import NULL_TOKENS
 from casewise.functions.text import null_if_token
 from casewise.operators.quality import line_text
+from casewise.session import reliable_checkpoint
 
 NAME_EXPORT_FIELDS: tuple[str, ...] = (
     "nam_nameid", "nam_alias_link", "nam_last_name", "nam_first_name", "nam_dob", "nam_interpreter",
@@ -35,9 +37,10 @@ def quote_parity(text: Column) -> Column:
 
 
 def record_starts(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Data lines (header dropped) with ``text``, ``q`` (quote parity) and ``record_line``.
+    """Data lines (header dropped) with ``text``, ``q`` (quote parity), ``record_line`` and ``unclosed``.
 
-    ``record_line`` is the first line number of the record the line belongs to.
+    ``record_line`` is the first line number of the record the line belongs to. Only the
+    last record of a file can be ``unclosed``, and it is when the file's quotes are odd.
     """
     rows = (
         lines.filter(F.col("line_no") > 1)
@@ -49,28 +52,39 @@ def record_starts(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     blocks = rows.groupBy("file_name", "block").agg(F.sum("q").alias("block_q"))
+    in_file = Window.partitionBy("file_name")
     earlier_blocks = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     local = rows.withColumn("prefix_q", F.coalesce(F.sum("q").over(before), F.lit(0)))
-    offsets = blocks.select("file_name", "block", F.coalesce(F.sum("block_q").over(earlier_blocks), F.lit(0)).alias("offset_q"))
+    offsets = blocks.select(
+        "file_name", "block",
+        F.coalesce(F.sum("block_q").over(earlier_blocks), F.lit(0)).alias("offset_q"),
+        (F.sum("block_q").over(in_file) % 2 == 1).alias("odd_file"),
+    )
     starts = local.join(offsets, ["file_name", "block"]).withColumn(
         "starts", ((F.col("prefix_q") + F.col("offset_q")) % 2) == 0
     )
     last_in_block = starts.withColumn("last_start", F.max(F.when(F.col("starts"), F.col("line_no"))).over(upto))
     block_last = starts.groupBy("file_name", "block").agg(F.max(F.when(F.col("starts"), F.col("line_no"))).alias("bl"))
     carried = block_last.select(
-        "file_name", "block", F.max("bl").over(earlier_blocks).alias("carried_start")
+        "file_name", "block", F.max("bl").over(earlier_blocks).alias("carried_start"), F.max("bl").over(in_file).alias("final_start")
     )
+    record_line = F.coalesce(F.col("last_start"), F.col("carried_start"))
     return last_in_block.join(carried, ["file_name", "block"]).select(
         "file_name", "line_no", "text", "q",
-        F.coalesce(F.col("last_start"), F.col("carried_start")).alias("record_line"),
+        record_line.alias("record_line"),
+        (F.col("odd_file") & (record_line == F.col("final_start"))).alias("unclosed"),
     )
 
 
 def assemble_records(starts: DataFrame) -> DataFrame:
-    """One row per record: file, first line, joined text, and whether its quotes are balanced."""
+    """One row per record: file, first line, joined text, and whether its quotes are balanced.
+
+    Of an unclosed record the text is its first line.
+    """
+    kept = ~F.col("unclosed") | (F.col("line_no") == F.col("record_line"))
     return starts.groupBy("file_name", F.col("record_line").alias("line_no")).agg(
         F.array_join(
-            F.transform(F.sort_array(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]), "\n"
+            F.transform(F.sort_array(F.collect_list(F.when(kept, F.struct("line_no", "text")))), lambda x: x["text"]), "\n"
         ).alias("record"),
         ((F.sum("q") % 2) == 0).alias("balanced"),
     )
@@ -113,5 +127,5 @@ def quarantined_records(split: DataFrame) -> DataFrame:
 
 def parse_export_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> tuple[DataFrame, DataFrame]:
     """(valid records, quarantined records) of raw export lines."""
-    split = split_records(assemble_records(record_starts(lines, block_lines)))
+    split = reliable_checkpoint(split_records(assemble_records(record_starts(lines, block_lines))))
     return valid_records(split), quarantined_records(split)

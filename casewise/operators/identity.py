@@ -111,6 +111,9 @@ def resolve_alias_chains(names: DataFrame) -> DataFrame:
     return out
 
 
+PART_PERSONS = 1000
+
+
 def name_identity() -> Column:
     """Normalised full name: first, space, last; trimmed, single-spaced, upper case."""
     return F.upper(collapse_spaces(F.concat(F.col("nam_first_name"), F.lit(" "), F.col("nam_last_name"))))
@@ -120,7 +123,9 @@ def candidate_duplicate_people(names: DataFrame) -> DataFrame:
     """Pairs of persons sharing a normalised name and birth date, with shared count and state id.
 
     The pairs are the result, so persons sharing an identity are paired by a join on
-    the identity after reducing records to distinct (identity, person).
+    the identity after reducing records to distinct (identity, person). Identities of one
+    person are left out first, and one shared by many is paired in parts of about
+    ``PART_PERSONS`` persons, each a key of its own.
     """
     ident = (
         names.filter(F.col("nam_first_name").isNotNull() & F.col("nam_last_name").isNotNull())
@@ -128,10 +133,13 @@ def candidate_duplicate_people(names: DataFrame) -> DataFrame:
         .filter(F.col("dob").isNotNull())
         .distinct()
     )
-    a = ident.select(F.col("person").alias("person_a"), "name", "dob")
-    b = ident.select(F.col("person").alias("person_b"), "name", "dob")
+    parts = F.ceil(F.count(F.lit(1)) / PART_PERSONS).alias("parts")
+    shared = ident.groupBy("name", "dob").agg(F.count(F.lit(1)).alias("persons"), parts).filter("persons > 1")
+    ident = ident.join(shared, ["name", "dob"])
+    a = ident.select(F.col("person").alias("person_a"), "name", "dob", F.pmod(F.xxhash64("person"), F.col("parts")).alias("part"))
+    b = ident.select(F.col("person").alias("person_b"), "name", "dob", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     pairs = (
-        a.join(b, ["name", "dob"])
+        a.join(b, ["name", "dob", "part"])
         .filter(F.col("person_a") < F.col("person_b"))
         .groupBy("person_a", "person_b")
         .agg(F.count(F.lit(1)).alias("shared"))

@@ -137,6 +137,21 @@ def date_values(raw_tables: Mapping[str, DataFrame], columns: Mapping[str, Seque
     return reduce(DataFrame.unionByName, parts).withColumn("format", date_format(F.col("value")))
 
 
+def invalid_dates(raw_tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]] = DATE_COLUMNS) -> DataFrame:
+    """Rows with an invalid date, once for each such date: table, column, value and the whole row as JSON."""
+    parts = []
+    for table, cols in columns.items():
+        df = raw_tables[table]
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])
+        invalid = F.filter(cells, lambda cell: date_format(cell["value"]) == "invalid")
+        parts.append(
+            df.select("*", F.explode(invalid).alias("_cell")).select(
+                F.lit(table).alias("table_name"), "_cell.column_name", "_cell.value", F.to_json(F.struct(*df.columns)).alias("row")
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def date_parse_audit(values: DataFrame) -> DataFrame:
     return values.groupBy("table_name", "column_name", "format").agg(F.count(F.lit(1)).alias("rows"))
 

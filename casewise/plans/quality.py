@@ -43,10 +43,10 @@ def export_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def date_parse_audit(spark: SparkSession, source_dir: str, quarantine_table: str = "invalid_dates") -> DataFrame:
-    """Counts of date formats per column; invalid values go to ``quarantine_table``."""
-    values = quality.date_values(_raw_exports(spark, source_dir, tuple(quality.DATE_COLUMNS)))
-    store_table(values.filter("format = 'invalid'").select("table_name", "column_name", "value"), quarantine_table)
-    return quality.date_parse_audit(values)
+    """Counts of date formats per column; rows with an invalid date go to ``quarantine_table``."""
+    raw = _raw_exports(spark, source_dir, tuple(quality.DATE_COLUMNS))
+    store_table(quality.invalid_dates(raw), quarantine_table)
+    return quality.date_parse_audit(quality.date_values(raw))
 
 
 def orphan_records(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,20 +51,32 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for stored tables and exported files."""
+    """A folder for stored tables and exported files, the same one in every session of a cluster."""
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
-        root = os.path.join(checkpoint_dir(spark), "outputs")
+        session_folder = checkpoint_dir(spark)
+        root = os.path.join(spark.conf.get("spark.checkpoint.dir", None) or session_folder, "outputs")
         spark.conf.set(OUTPUT_DIR_KEY, root)
     return os.path.join(root, *parts)
 
 
 def store_table(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as catalog table ``name`` (replacing any old one) and read it back."""
+    """Write ``df`` as catalog table ``name`` (replacing any old one) and read it back.
+
+    Each version gets a folder of its own, and the table is pointed at it once it is
+    complete, so a failed write leaves the old table as it was. Folders of earlier versions
+    stay for jobs that still read them.
+    """
     spark = df.sparkSession
-    path = output_dir(spark, "tables", name)
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    path = output_dir(spark, "tables", name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    schema = spark.read.parquet(path).schema
+    if spark.catalog.tableExists(name) and spark.table(name).schema == schema:
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
     return spark.table(name)
 
 

@@ -51,17 +51,19 @@ def load_case_exports(spark: SparkSession, source_dir: str, tables: tuple[str, .
     return reduce(DataFrame.unionByName, stats)
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str, encoding: str = "ISO-8859-1") -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, table: str, encoding: str = "ISO-8859-1", multi_line: bool = True) -> DataFrame:
     """A quoted, comma-separated export with a header, every declared column as text, load rule applied.
 
-    The header must name every declared column; other columns are ignored.
+    The header must name every declared column, in any case and order; other columns are
+    ignored. Values may hold line breaks; a large file without any is read by many tasks
+    when ``multi_line`` is off.
     """
     df = (
         spark.read.option("header", True)
         .option("encoding", encoding)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("inferSchema", False)
         .csv(path)
     )

@@ -106,8 +106,9 @@ class MissingColumnsError(ValueError):
 
 
 def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFrame:
-    """Select the declared columns by name, cast to their declared types; fail if any is missing."""
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    """Select the declared columns by name, in any case, cast to their declared types; fail if any is missing."""
+    present = {name.lower() for name in df.columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
         raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -6,7 +6,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from casewise.session import store_table
 from casewise.sources import loading
 from casewise.sources.tables import MissingColumnsError, Tables, conform, text_schema
 
@@ -40,3 +42,13 @@ def test_csv_round_trip(spark, small_dir):
     assert set(tuple(r) for r in df.collect()) == {
         ("1234-2017", "2017NY000001"), (None, "2017NY0000,2"), ('12"3', None)
     }
+
+
+def test_stored_table_survives_a_failed_write(spark):
+    store_table(spark.range(3), "kept_table")
+    with pytest.raises(Exception):
+        store_table(spark.range(5).select(F.raise_error(F.lit("stopped")).cast("long").alias("id")), "kept_table")
+    assert spark.table("kept_table").count() == 3
+    old = spark.table("kept_table")
+    assert store_table(old.union(old), "kept_table").count() == 6
+    assert store_table(spark.range(2).select(F.lit("x").alias("other")), "kept_table").columns == ["other"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 import pytest
@@ -131,4 +132,6 @@ def test_date_audit_counts_every_cell(spark, small_dir):
         n = t.raw(table).count()
         for c in cols:
             assert sum(r.rows for r in out if r.table_name == table and r.column_name == c) == n
-    assert spark.catalog.tableExists("invalid_dates")
+    rows = spark.table("invalid_dates").collect()
+    assert len(rows) == sum(r.rows for r in out if r.format == "invalid")
+    assert all(json.loads(r.row)[r.column_name] == r.value for r in rows)
