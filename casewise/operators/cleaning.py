@@ -88,27 +88,37 @@ def move_misfiled_identifiers(frame: DataFrame) -> DataFrame:
 
 
 def with_trial_flag(frame: DataFrame, trials: DataFrame) -> DataFrame:
-    """1 if the indictment or the docket is in the trial list, else 0; adds no rows."""
+    """1 if the indictment or the docket is in the trial list, else 0; adds no rows.
+
+    Most cases lack an indictment. Each such row joins on a key of its own, which a
+    trial's number never counts for, so that they spread over all tasks.
+    """
+    missing = F.concat(F.lit("none "), F.xxhash64(*frame.columns).cast("string"))
+    has = {c: F.col(c).isNotNull() for c in ("indictment_number", "docket_number")}
+    keyed = frame.withColumns({f"_{c}": F.coalesce(c, missing) for c in has})
     tried_indictments = (
-        trials.select(F.col("indictment").alias("indictment_number"))
-        .filter(F.col("indictment_number").isNotNull())
+        trials.select(F.col("indictment").alias("_indictment_number"))
+        .filter(F.col("_indictment_number").isNotNull())
         .distinct()
         .withColumn("_tried_by_indictment", F.lit(1))
     )
     tried_dockets = (
-        trials.select(F.col("docket").alias("docket_number"))
-        .filter(F.col("docket_number").isNotNull())
+        trials.select(F.col("docket").alias("_docket_number"))
+        .filter(F.col("_docket_number").isNotNull())
         .distinct()
         .withColumn("_tried_by_docket", F.lit(1))
     )
     return (
-        frame.join(tried_indictments, "indictment_number", "left")
-        .join(tried_dockets, "docket_number", "left")
+        keyed.join(tried_indictments, "_indictment_number", "left")
+        .join(tried_dockets, "_docket_number", "left")
         .withColumn(
             "went_to_trial",
-            flag_when(F.col("_tried_by_indictment").isNotNull() | F.col("_tried_by_docket").isNotNull()),
+            flag_when(
+                (has["indictment_number"] & F.col("_tried_by_indictment").isNotNull())
+                | (has["docket_number"] & F.col("_tried_by_docket").isNotNull())
+            ),
         )
-        .drop("_tried_by_indictment", "_tried_by_docket")
+        .drop("_indictment_number", "_docket_number", "_tried_by_indictment", "_tried_by_docket")
     )
 
 

@@ -9,13 +9,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewise.config import DEFAULT_RULES, EligibilityRules
 from casewise.functions.dates import as_date_literal, duration_days, parse_date
-from casewise.functions.text import flag_when
-from casewise.operators import cohort, people, rules
+from casewise.functions.text import flag_when, normalize_indictment
+from casewise.operators import cleaning, cohort, people, rules
 
 FILE = cohort.FILE
 PERSON = cohort.PERSON
@@ -345,3 +345,37 @@ def audit_against_labels(results: DataFrame, labels: DataFrame, level: str) -> D
         .when(F.col("label").startswith("yes") & F.col("_in").isNull(), F.lit("false negative"))
     )
     return joined.select(F.lit(level).alias("level"), "id", kind.alias("kind")).filter(F.col("kind").isNotNull()).distinct()
+
+
+INTAKE_DESK = "HXRA"
+PLEA_ACTION = "PLEA"
+
+
+def attorney_outcome_mix(cases: DataFrame, dispositions: DataFrame, trials: DataFrame) -> DataFrame:
+    """How each attorney's closed cases ended, the first that applies of trial, ACD, dismissal, plea and other.
+
+    A case counts once for each attorney it was closed under.
+    """
+    closed = cases.filter(cohort.is_closed() & F.col("cas_atty").isNotNull()).select(
+        F.col("cas_atty").alias("attorney"),
+        FILE,
+        F.col("cas_docket").alias("docket_number"),
+        F.col("cas_indictment").alias("indictment_number"),
+    )
+    repaired = cleaning.move_misfiled_identifiers(closed)
+    repaired = repaired.withColumn("indictment_number", normalize_indictment("indictment_number"))
+    tried = cleaning.with_trial_flag(repaired, trials).groupBy("attorney", FILE).agg(F.max("went_to_trial").alias("tried"))
+    pleas = cohort.files_with_actions(dispositions, (PLEA_ACTION,)).withColumn("plea", F.lit(1))
+    outcome = (
+        F.when(F.col("tried") == 1, "trial")
+        .when(F.col("only_acd") == 1, "acd")
+        .when(F.col("case_dismissed") == 1, "dismissed")
+        .when(F.col("plea") == 1, "plea")
+        .otherwise("other")
+    )
+    ended = tried.join(cohort.file_outcomes(dispositions), FILE, "left").join(pleas, FILE, "left")
+    counts = ended.groupBy("attorney", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("cases"))
+    total = F.sum("cases").over(Window.partitionBy("attorney"))
+    return counts.select(
+        "attorney", "outcome", (F.col("attorney") == INTAKE_DESK).alias("intake_desk"), "cases", (F.col("cases") / total).alias("share")
+    )

@@ -105,3 +105,9 @@ def rolling_eligibility_snapshots(
     t = Tables(spark, source_dir)
     eligible = rules.eligible_any_window(annotated_cases(t))
     return reports.rolling_snapshots(eligible, t.name_records, month_ends(first, last), months)
+
+
+def attorney_outcome_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outcomes of closed cases per attorney, the intake desk marked."""
+    t = Tables(spark, source_dir)
+    return reports.attorney_outcome_mix(t.case_files, t.dispositions, t.trial_list)

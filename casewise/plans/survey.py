@@ -7,6 +7,7 @@ DataFrame (steps that must store a table or write a file do so before returning)
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,3 +163,36 @@ class StoredTables:
     def where_in(self, table: str, column: str, values: tuple[str, ...]) -> DataFrame:
         """The stored table restricted to rows whose ``column`` is one of ``values``."""
         return self.spark.table(table).filter(F.col(column).isin(*values))
+
+
+FRAME_TABLES: tuple[str, ...] = (
+    "case_files", "name_records", "dispositions", "sentences", "case_events", "case_results", "trial_list",
+)
+
+
+def frame_from_csv_exports(
+    spark: SparkSession,
+    directory: str,
+    seed: int = DEFAULT_SEED,
+    n: int = 100,
+    boost: int = 10,
+    as_of: dt.date = EXPORT_AS_OF,
+    months: int = 36,
+    path: str | None = None,
+) -> DataFrame:
+    """The cleaned frame from a directory of CSV exports; a sample of it is written as CSV.
+
+    Loads ``<table>.csv`` for every table the frame needs and stores it. A missing file or
+    column fails. A frame too small for the sample is logged, and no sample is written.
+    """
+    from casewise.sources.loading import load_directory
+
+    load_directory(spark, directory, FRAME_TABLES)
+    clean = reliable_checkpoint(cohort_clean_frame(StoredTables(spark), rules_for(as_of, months)))
+    try:
+        sample = draw_from(clean, seed, n, boost)
+    except sampling.SampleTooSmallError as short:
+        logging.getLogger(__name__).warning("no sample written: %s", short)
+    else:
+        write_csv(sample, path or sample_path(spark, seed))
+    return clean
