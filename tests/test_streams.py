@@ -60,3 +60,15 @@ def test_incremental_cohort_equals_batch(spark, small_dir):
     t = Tables(spark, small_dir)
     want = survey.cohort_cases(t).collect()
     assert sorted(got) == sorted(want)
+
+
+def test_export_ingest_resumes_in_the_middle_of_a_file(spark, small_dir, tmp_path):
+    lines = Tables(spark, small_dir).export_lines
+    middle = lines.approxQuantile("line_id", [0.5], 0.0)[0]
+    folder, run = str(tmp_path / "export_lines.parquet"), str(tmp_path / "run")
+    for part in (lines.filter(lines.line_id <= middle), lines.filter(lines.line_id > middle)):
+        part.coalesce(1).write.mode("append").parquet(folder)
+        last = part.filter(lines.line_id > middle).count() > 0
+        records, _ = ingest.run_export_ingest(ingest.table_stream(spark, str(tmp_path), "export_lines"), run, ended=last)
+    valid, _ = exports.parse_export_lines(lines)
+    assert sorted(records.collect()) == sorted(valid.collect())
