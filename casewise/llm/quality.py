@@ -4,12 +4,18 @@ Each text gets two histograms: shares of character classes, and shares of the mo
 words of some languages. The mean histograms of all documents labelled with a language are
 its reference. A text is rejected when it is far from every reference by Jensen-Shannon
 distance. Short texts have too few characters for a stable histogram and pass.
+
+How far the words may be from a reference follows from the documents of that language: the
+limit lies ``SPREADS`` standard deviations above their median distance. By chance alone,
+distances grow with one over the root of the word count, so short texts get a wider limit,
+taken from the same documents' distances times that root.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +29,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MIN_HISTOGRAM_WORDS = 60
 MAX_CHARACTER_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.5
+SPREADS = 3
+LEAST_LABELLED = 20
 
 CHARACTER_CLASSES = {"upper": "[A-Z]", "digit": "[0-9]", "mark": r"[!-/:-@\[-`{-~]", "beyond_ascii": r"[^\x00-\x7F]"}
 
@@ -107,6 +114,29 @@ def jensen_shannon(shares: list[Column], reference: list[float]) -> Column:
     return F.sqrt(F.greatest(sum((term(p, q) for p, q in zip(shares, reference)), F.lit(0.0)) / 2, F.lit(0.0)))
 
 
+def _upper_limit(quartiles: Sequence[float]) -> float:
+    """``SPREADS`` standard deviations above the median; quartiles keep stray documents from widening it."""
+    low, median, high = quartiles
+    return median + SPREADS * (high - low) / 1.349
+
+
+def _near_words(measured: DataFrame, languages: list[str]) -> Column:
+    """Whether the words lie within the limit of some language; ``word_distances`` follows ``languages``."""
+    own = F.coalesce(*(F.when(F.col("_language") == name, F.col("word_distances")[n]) for n, name in enumerate(languages)))
+    quartiles = lambda distance: F.percentile_approx(distance, [0.25, 0.5, 0.75])
+    spread = measured.where(~F.col("base_failed") & own.isNotNull()).groupBy("_language")
+    spread = spread.agg(F.count("*").alias("n"), quartiles(own).alias("plain"), quartiles(own * F.sqrt("n_words")).alias("scaled")).collect()
+    limits = {r["_language"]: (_upper_limit(r["plain"]), _upper_limit(r["scaled"])) for r in spread if r["n"] >= LEAST_LABELLED}
+    if not limits:
+        return F.lit(True)
+    widest = tuple(map(max, zip(*limits.values())))
+    near = []
+    for n, name in enumerate(languages):
+        plain, scaled = limits.get(name, widest)
+        near.append(F.col("word_distances")[n] <= F.greatest(F.lit(plain), scaled / F.sqrt("n_words")))
+    return reduce(Column.__or__, near)
+
+
 def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """Each document with its counts and whether it is kept.
 
@@ -114,8 +144,9 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     for more than ``MAX_REPEATED_PERCENT`` percent in repeated windows of eight words. Texts
     of at least ``MIN_HISTOGRAM_WORDS`` words must also lie near the reference of some
     language. References are means over all documents that carry the language's label and
-    pass the base rules; without any, only the base rules count. Null texts count as
-    empty. Repeated rows each give a row. Only the three named columns are read.
+    pass the base rules; without any, only the base rules count. A language with fewer than
+    ``LEAST_LABELLED`` such documents takes the widest word limits of the others; when all
+    have fewer, words are not judged. Null texts count as empty. Repeated rows each give a row. Only the three named columns are read.
 
     Returns (id_column, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, character_distance, word_distance, kept).
@@ -131,11 +162,14 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     means = [F.avg(share).alias(name) for names in bins.values() for name, share in zip(names, _shares(names))]
     references = labelled.groupBy("_language").agg(*means).collect()
     distances = {
-        distance: F.array_min(F.array(*(jensen_shannon(_shares(names), [r[n] for n in names]) for r in references))) if references else F.lit(0.0)
+        f"{distance}s": F.array(*(jensen_shannon(_shares(names), [r[n] for n in names]) for r in references)) if references else F.array(F.lit(0.0))
         for distance, names in bins.items()
     }
-    judged = counts.withColumns(distances)
-    near = (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) & (F.col("word_distance") <= MAX_WORD_DISTANCE)
+    measured = counts.withColumns(distances)
+    near = F.col("character_distance") <= MAX_CHARACTER_DISTANCE
+    if references:
+        near &= _near_words(measured, [r["_language"] for r in references])
+    judged = measured.withColumns({distance: F.array_min(f"{distance}s") for distance in groups})
     return judged.select(
         id_column,
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
