@@ -3,12 +3,18 @@
 A page is read as a flat row of text blocks. Each block is described by its own and its
 neighbours' word counts and link densities, and by the page parts that surround it. A
 decision tree, trained on a table of labelled blocks, tells content from everything else.
+
+Classes and ids are weak evidence, since layouts name their wrappers after sidebars and
+widgets too. A name counts by how much of the page's unlinked text it covers: a sidebar has
+little of it, a wrapper around the article nearly all. Headers hold either the site's name
+or a headline; what follows the header tells them apart.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,10 +40,11 @@ OTHER_NAMES = re.compile(
     r"login|signup|search|popup|modal|overlay|pagination|pager|widget)(?![a-z])",
     re.I,
 )
+HEADER_NAMES = frozenset({"header", "masthead"})
 
-FEATURES = ("words", "link_density", "words_before", "density_before", "words_after", "density_after", "in_other_part", "in_article")
+FEATURES = ("words", "link_density", "words_before", "density_before", "words_after", "density_after", "in_other_part", "in_article", "in_header", "name_cover")
 
-#: Labelled blocks made up for training: the features above, then 1 for content.
+#: Labelled blocks made up for training: the features above up to in_article, then 1 for content.
 LABELLED_BLOCKS = (
     # Headline, short and long paragraphs of an article
     (7, 0.0, 3, 0.0, 60, 0.0, 0, 1, 1), (60, 0.0, 7, 0.0, 45, 0.1, 0, 1, 1), (2, 0.0, 45, 0.0, 80, 0.0, 0, 1, 1),
@@ -57,6 +64,26 @@ LABELLED_BLOCKS = (
     (25, 0.0, 25, 0.0, 25, 0.0, 1, 0, 0), (90, 0.0, 80, 0.0, 70, 0.0, 1, 1, 0), (1, 0.0, 1, 0.0, 1, 0.0, 1, 1, 0),
 )
 
+#: Labelled blocks of headers, in the same form; the block after is the first one behind the header.
+LABELLED_HEADERS = (
+    # Headlines and bylines
+    (7, 0.0, 0, 0.0, 60, 0.0, 0, 0, 1), (9, 0.0, 2, 1.0, 40, 0.1, 0, 0, 1), (4, 0.0, 7, 0.0, 60, 0.0, 0, 0, 1), (1, 0.0, 1, 1.0, 30, 0.0, 0, 0, 1),
+    # Names and mottos of sites
+    (2, 0.0, 0, 0.0, 1, 1.0, 0, 0, 0), (7, 0.0, 2, 0.0, 8, 0.0, 0, 0, 0), (3, 0.0, 0, 0.0, 12, 0.0, 0, 0, 0), (9, 0.0, 1, 1.0, 1, 0.0, 0, 0, 0),
+    (2, 1.0, 0, 0.0, 60, 0.0, 0, 0, 0), (1, 1.0, 1, 1.0, 9, 0.0, 0, 0, 0), (4, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0),
+)
+
+
+def training_table() -> np.ndarray:
+    """All labelled blocks, each also as it looks where a name instead of an element marks the part."""
+    rows = []
+    for *features, other, article, label in LABELLED_BLOCKS:
+        rows.append((*features, other, article, 0, 1.0, label))
+        if other or label:
+            rows.append((*features, 0, article, 0, 0.5 if other else 0.7, label))
+    rows += [(*features, 1, 1.0, label) for *features, label in LABELLED_HEADERS]
+    return np.array(rows, float)
+
 
 def train_tree(rows: np.ndarray, labels: np.ndarray) -> tuple | bool:
     """A binary tree of (feature, limit, up to the limit, above it) with least Gini impurity."""
@@ -82,19 +109,21 @@ def is_content(tree: tuple | bool, block: tuple[float, ...]) -> bool:
     return tree
 
 
-def text_blocks(page: str | None) -> list[tuple[str, int, int, bool, bool]]:
-    """(text, words, linked words, in another page part, in an article) of each text block."""
+def text_blocks(page: str | None) -> list[tuple[str, int, int, bool, bool, int, frozenset[str]]]:
+    """(text, words, linked words, in another page part, in an article, number of its header or 0, names of other parts) of each text block."""
     page, blocks = page or "", []
     texts: list[str] = []
-    parts: list[tuple[str, bool]] = []
+    parts: list[tuple[str, bool, int, frozenset[str]]] = []
     linked, in_link, position = 0, False, 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(texts)).split())
         if text:
-            in_article = any(tag in ("article", "main") for tag, _ in parts)
-            blocks.append((text, len(text.split()), linked, any(other for _, other in parts), in_article))
+            in_article = any(part[0] in ("article", "main") for part in parts)
+            names = frozenset().union(*(part[3] for part in parts))
+            header = next((part[2] for part in parts if part[2]), 0)
+            blocks.append((text, len(text.split()), linked, any(part[1] for part in parts), in_article, header, names))
         texts.clear()
         linked = 0
 
@@ -116,8 +145,11 @@ def text_blocks(page: str | None) -> list[tuple[str, int, int, bool, bool]]:
         if tag in VOID or tag in OPEN_ENDED or tag in ("html", "body"):
             continue
         if not mark["close"]:
-            parts.append((tag, _is_other_part(tag, mark["attributes"], parts)))
-        elif any(tag == open_tag for open_tag, _ in parts):
+            names = _other_names(tag, mark["attributes"])
+            in_article = any(part[0] == "article" for part in parts)
+            is_header = not in_article and (tag == "header" or not names.isdisjoint(HEADER_NAMES))
+            parts.append((tag, tag in OTHER_PARTS, position if is_header else 0, names - HEADER_NAMES))
+        elif any(tag == part[0] for part in parts):
             while parts.pop()[0] != tag:
                 pass
             in_link = False
@@ -126,24 +158,39 @@ def text_blocks(page: str | None) -> list[tuple[str, int, int, bool, bool]]:
     return blocks
 
 
-def _is_other_part(tag: str, attributes: str, parts: list[tuple[str, bool]]) -> bool:
-    if tag in OTHER_PARTS or tag == "header" and not any(t == "article" for t, _ in parts):
-        return True
-    names = " ".join("".join(found) for found in NAMES.findall(attributes)) if "=" in attributes else ""
+def _other_names(tag: str, attributes: str) -> frozenset[str]:
+    """Words in an element's class, id and role that usually name something else than content."""
+    if "=" not in attributes or tag == "main" or re.fullmatch("h[1-6]", tag):
+        return frozenset()
+    names = " ".join("".join(found) for found in NAMES.findall(attributes))
     names = re.sub(r"\b(?:has|no|with|without)-[\w-]+", "", names)
-    return bool(names) and tag != "main" and not re.fullmatch("h[1-6]", tag) and bool(OTHER_NAMES.search(names))
+    return frozenset(name.lower() for name in OTHER_NAMES.findall(names)) if names else frozenset()
+
+
+def described_blocks(page: str | None) -> Iterator[tuple[str, tuple[float, ...]]]:
+    """Each text block of a page with its features."""
+    blocks = text_blocks(page)
+    sizes = [(0, 0.0), *((words, min(1.0, linked / words)) for _, words, linked, *_ in blocks), (0, 0.0)]
+    covered: Counter[str] = Counter()
+    for _, words, linked, *_, names in blocks:
+        covered.update(dict.fromkeys(names, max(0, words - linked)))
+    total = max(1, sum(max(0, words - linked) for _, words, linked, *_ in blocks))
+    after = list(range(1, len(blocks) + 1))
+    for n in range(len(blocks) - 2, -1, -1):
+        if blocks[n][5] and blocks[n][5] == blocks[n + 1][5]:
+            after[n] = after[n + 1]
+    for n, (text, _, _, other, article, header, names) in enumerate(blocks):
+        cover = min((covered[name] / total for name in names), default=1.0)
+        yield text, (*sizes[n + 1], *sizes[n], *sizes[after[n] + 1], other, article, header > 0, cover)
 
 
 def content_reader() -> Callable[[str | None], str]:
     """A function from a page to its main text, one line for each block of content."""
-    table = np.array(LABELLED_BLOCKS, float)
+    table = training_table()
     tree = train_tree(table[:, :-1], table[:, -1])
 
     def read(page: str | None) -> str:
-        blocks = text_blocks(page)
-        sizes = [(0, 0.0), *((words, min(1.0, linked / words)) for _, words, linked, _, _ in blocks), (0, 0.0)]
-        described = ((b[0], (*sizes[n + 1], *sizes[n], *sizes[n + 2], b[3], b[4])) for n, b in enumerate(blocks))
-        return "\n".join(text for text, features in described if is_content(tree, features))
+        return "\n".join(text for text, features in described_blocks(page) if is_content(tree, features))
 
     return read
 
