@@ -50,6 +50,8 @@ LABELLED_BLOCKS = (
     (7, 0.0, 3, 0.0, 60, 0.0, 0, 1, 1), (60, 0.0, 7, 0.0, 45, 0.1, 0, 1, 1), (2, 0.0, 45, 0.0, 80, 0.0, 0, 1, 1),
     (80, 0.1, 2, 0.0, 1, 0.0, 0, 1, 1), (1, 0.0, 80, 0.0, 9, 1.0, 0, 1, 1), (12, 0.5, 30, 0.0, 25, 0.0, 0, 1, 1),
     (5, 1.0, 40, 0.0, 30, 0.0, 0, 1, 1), (1, 0.0, 2, 0.0, 6, 0.0, 0, 1, 1), (25, 0.0, 0, 0.0, 0, 0.0, 0, 1, 1),
+    # Linked paragraphs and lists of sources in an article
+    (5, 1.0, 40, 0.0, 3, 0.0, 0, 1, 1), (4, 1.0, 3, 1.0, 4, 1.0, 0, 1, 1), (12, 0.8, 30, 0.0, 0, 0.0, 0, 1, 1),
     # Text of pages without an article element
     (45, 0.0, 6, 0.0, 50, 0.0, 0, 0, 1), (50, 0.1, 45, 0.0, 30, 0.0, 0, 0, 1), (30, 0.2, 50, 0.1, 4, 1.0, 0, 0, 1),
     (6, 0.0, 4, 1.0, 45, 0.0, 0, 0, 1), (9, 0.0, 60, 0.0, 50, 0.0, 0, 0, 1), (20, 0.0, 3, 1.0, 25, 0.0, 0, 0, 1),
@@ -57,6 +59,7 @@ LABELLED_BLOCKS = (
     # Link lists and lone links outside an article
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0), (2, 1.0, 0, 0.0, 1, 1.0, 0, 0, 0), (3, 1.0, 2, 1.0, 20, 0.0, 0, 0, 0),
     (12, 0.9, 10, 1.0, 11, 1.0, 0, 0, 0), (15, 0.6, 40, 0.0, 3, 1.0, 0, 0, 0), (4, 0.8, 30, 0.0, 0, 0.0, 0, 0, 0),
+    (1, 1.0, 0, 0.0, 60, 0.0, 0, 0, 0), (2, 1.0, 1, 1.0, 80, 0.0, 0, 0, 0), (3, 0.7, 2, 1.0, 45, 0.1, 0, 0, 0),
     # Menus, adverts, notices, forms, footers and comments
     (1, 1.0, 0, 0.0, 1, 1.0, 1, 0, 0), (2, 1.0, 1, 1.0, 8, 0.0, 1, 0, 0), (8, 0.0, 2, 1.0, 7, 0.0, 1, 0, 0),
     (35, 0.0, 2, 1.0, 7, 0.0, 1, 0, 0), (14, 0.0, 60, 0.0, 0, 0.0, 1, 0, 0), (50, 0.0, 14, 0.0, 40, 0.0, 1, 0, 0),
