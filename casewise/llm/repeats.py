@@ -13,9 +13,9 @@ handled as one run. The work then needs no comparison between whole documents:
    tells every block the smallest document id that holds each string.
 4. Blocks remove the bytes that strings with a smaller id cover.
 
-A key found in more than ``CROWDED`` blocks would gather in one bucket the many wordings in
-which documents surround one common passage. Such runs are sent string by string instead,
-to buckets chosen by the whole string.
+A key with more than ``CROWDED`` wordings, summed over the blocks, would gather in one bucket
+the many ways in which documents surround one common passage. Such runs are sent string by
+string instead, to buckets chosen by the whole string.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ TRANSFORM_BYTES = 1 << 17
 CROWDED = 1000
 LAST_ID = np.iinfo(np.int64).max
 
-KEYS_SCHEMA = "bucket int, block int, single binary, several binary"
+KEYS_SCHEMA = "bucket int, block int, single binary, several binary, varied binary, more binary"
 SHARED_SCHEMA = "block int, keys binary, crowded binary"
 RUNS_SCHEMA = "bucket int, block int, keys binary, strings binary, lengths binary, least binary, greatest binary"
 FIRST_SCHEMA = "block int, keys binary, split binary, digests binary, counts binary, first binary"
@@ -106,6 +106,12 @@ class Block:
         real = keys[begins] != 0
         return begins[real] + low, counts[real], keys[begins[real]]
 
+    def digests(self, runs: np.ndarray) -> np.ndarray:
+        """A hash of the whole wording of each of these runs."""
+        whole, extra = memoryview(self.data), self.min_bytes - 1
+        places = zip(self.starts[runs].tolist(), self.counts[runs].tolist())
+        return np.fromiter((xxhash.xxh64_intdigest(whole[s : s + n + extra]) for s, n in places), np.uint64, len(runs))
+
     def strings(self, keys: np.ndarray, crowded: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
         """(run, start, bytes) of the runs with these keys; those of crowded keys string by string."""
         runs = np.flatnonzero(among(self.keys, keys))
@@ -139,8 +145,19 @@ def _packed_ids(table: pa.Table) -> pa.Table:
     return _rows("block int, copies binary", [(table["block"][0].as_py(), table["id"].to_numpy().tobytes())])
 
 
+def _more_wordings(block: Block, order: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """How many wordings besides the first each key has; its runs stand together in ``order``."""
+    sizes = np.diff(begins, append=len(order))
+    key = np.repeat(np.arange(len(begins)), sizes)
+    repeated = np.repeat(sizes > 1, sizes)
+    key, digests = key[repeated], block.digests(order[repeated])
+    by_wording = np.lexsort((digests, key))
+    key, digests = key[by_wording], digests[by_wording]
+    return np.bincount(key[1:][(key[1:] == key[:-1]) & (digests[1:] != digests[:-1])], minlength=len(begins)).astype(np.int32)
+
+
 def _name_keys(docs: pa.Table, told: pa.Table, min_bytes: int, n_buckets: int) -> pa.Table:
-    """Step 1: the keys of one block, apart those that several of its documents have."""
+    """Step 1: the keys of one block, apart those that several of its documents have, and how many wordings they have."""
     if not len(docs):
         return _rows(KEYS_SCHEMA, [])
     block = Block(docs, told, min_bytes)
@@ -150,23 +167,26 @@ def _name_keys(docs: pa.Table, told: pa.Table, min_bytes: int, n_buckets: int) -
     if not len(begins):
         return _rows(KEYS_SCHEMA, [])
     several = np.minimum.reduceat(owners, begins) < np.maximum.reduceat(owners, begins)
-    keys = keys[begins]
+    keys, more = keys[begins], _more_wordings(block, order, begins)
     cuts = np.searchsorted(_bucket(keys, n_buckets), np.arange(n_buckets + 1))
     parts = ((b, slice(lo, hi)) for b, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])) if lo < hi)
     number = docs["block"][0].as_py()
-    return _rows(KEYS_SCHEMA, [(b, number, keys[p][~several[p]].tobytes(), keys[p][several[p]].tobytes()) for b, p in parts])
+    rows = []
+    for bucket, part in parts:
+        varied = more[part] > 0
+        columns = (keys[part][~several[part]], keys[part][several[part]], keys[part][varied], more[part][varied])
+        rows.append((bucket, number, *(x.tobytes() for x in columns)))
+    return _rows(KEYS_SCHEMA, rows)
 
 
 def _shared_keys(table: pa.Table, crowded: int) -> pa.Table:
     """Step 2: tell each block which of its keys more than one document has."""
     single, several = (table[c].to_pylist() for c in ("single", "several"))
-    keys, n_blocks = np.unique(_joined(table, "single", np.uint64), return_counts=True)
-    more, n_more = np.unique(_joined(table, "several", np.uint64), return_counts=True)
-    total = n_blocks.copy()
-    total[np.searchsorted(keys, more[among(more, keys)])] += n_more[among(more, keys)]
-    shared = np.union1d(keys[total > 1], more)
-    all_keys = np.concatenate([keys[total > crowded], more[n_more > crowded]])
-    hot, rows = np.unique(all_keys), []
+    in_several = _joined(table, "several", np.uint64)
+    keys, wordings = np.unique(np.concatenate([_joined(table, "single", np.uint64), in_several]), return_counts=True)
+    shared = np.union1d(keys[wordings > 1], in_several)
+    np.add.at(wordings, np.searchsorted(keys, _joined(table, "varied", np.uint64)), _joined(table, "more", np.int32))
+    hot, rows = keys[wordings > crowded], []
     for block, one, many in zip(table["block"].to_pylist(), single, several):
         own = np.frombuffer(one + many, np.uint64)
         own = own[among(own, shared)]

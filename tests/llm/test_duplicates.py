@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from casewise.llm import repeats, simhash
@@ -73,3 +74,19 @@ def test_repeated_bytes_are_removed(spark, size, crowded):
     kept = {r.doc_id: (r.n_bytes, sum(s.length for s in r.removed), bytes(r.kept)) for r in found}
     assert kept == dict(enumerate(brute_force(texts, size)))
     assert {r.id for r in found} == {"a"}
+
+
+def test_many_wordings_around_one_passage_are_split_in_few_blocks():
+    random.seed(5)
+    letters = lambda n: "".join(random.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passage, n = letters(200), repeats.CROWDED + 200
+    told = pa.table({"copies": pa.array([], pa.binary())})
+
+    def crowded_keys(texts):
+        halves = [range(0, n // 2), range(n // 2, n)]
+        blocks = [pa.table({"id": list(ids), "text": [texts[i] for i in ids], "block": [b] * len(ids)}) for b, ids in enumerate(halves)]
+        keys = pa.concat_tables([repeats._name_keys(block, told, 50, 1) for block in blocks])
+        return b"".join(repeats._shared_keys(keys, repeats.CROWDED)["crowded"].to_pylist())
+
+    assert crowded_keys([letters(60) + passage + letters(60) for _ in range(n)])
+    assert not crowded_keys([passage] * n)
