@@ -28,15 +28,74 @@ NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("GPL", "GNU General Public License as published by"),
+    ("LGPL", "GNU Lesser General Public License as published by"),
+    ("LGPL", "GNU Library General Public License as published by"),
+    ("AGPL", "GNU Affero General Public License as published by"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD", "Licensed under the BSD License."),
+    ("BSD", "governed by a BSD-style license that can be found in"),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    *((name, f"{lead} under the {name} License") for name in ("ISC", "zlib") for lead in ("Licensed", "Released", "Distributed")),
+    ("MIT", "Distributed under the MIT License."),
+    ("MIT", "under the terms of the MIT License"),
+    ("ISC", "with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0BSD", "with or without fee is hereby granted. THE SOFTWARE IS PROVIDED AS IS AND THE AUTHOR DISCLAIMS ALL WARRANTIES"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    ("BSL-1.0", "to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights"),
+    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    ("CDDL", "subject to the terms of the Common Development and Distribution License"),
+    ("WTFPL", "Do What The Fuck You Want To Public License"),
+    ("EPL", "under the terms of the Eclipse Public License"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
 ]
 
+#: Names that follow "under the" or "of the". With these two words, a name has at most eight
+#: words: one word less in common, such as another version, then already falls below the limit.
+NAMES = [
+    *((f"GPL-{n}.0", f"GNU General Public License{mark}{n}") for n in (2, 3) for mark in (" version ", " v")),
+    *((f"GPL-{n}.0", f"GNU GPL{mark}{n}") for n in (2, 3) for mark in (" version ", " v")),
+    *((f"LGPL-{n}", f"GNU LGPL{mark}{n}") for n in ("2.1", "3") for mark in (" version ", " v")),
+    *((f"AGPL-{n}.0", f"GNU AGPL{mark}{n}") for n in (3,) for mark in (" version ", " v")),
+    *((f"EPL-{n}", f"Eclipse Public License{mark}{n}") for n in ("1.0", "2.0") for mark in (" version ", " v", " v. ", " ")),
+    *(("MPL-2.0", f"Mozilla Public License{mark}2.0") for mark in (" version ", " v", " v. ", " ")),
+    *(("BSL-1.0", f"Boost Software License{mark}1.0") for mark in (" version ", " v", " ")),
+    *(("OFL-1.1", f"SIL Open Font License{mark}1.1") for mark in (" version ", " v", " ")),
+    *(("Apache-2.0", f"Apache License{mark}2.0") for mark in (" version ", " v", " ")),
+    *(("Artistic-2.0", f"Artistic License{mark}2.0") for mark in (" version ", " ")),
+    *(("EUPL-1.2", f"EUPL{mark}1.2") for mark in (" version ", " v", " ")),
+    *((f"BSD-{n}-Clause", f"BSD {n}-Clause License") for n in (2, 3)),
+    *((f"BSD-{n}-Clause", f"{n}-Clause BSD License") for n in (2, 3)),
+]
+NOTICES += [(license, f"{lead} the {name}") for license, name in NAMES for lead in ("under", "of")]
+
+#: Names of seven or eight words stand for themselves.
+for version in ("2.1", "3"):
+    NOTICES += [(f"LGPL-{version}", f"GNU Lesser General Public License{mark}{version}") for mark in (" version ", " v")]
+NOTICES += [("AGPL-3.0", f"GNU Affero General Public License{mark}3") for mark in (" version ", " v")]
+
+#: Creative Commons licences by their short name, their long name and the address of their text.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+NOTICES += [
+    (f"CC-{short}-{version}", text)
+    for short, long in CREATIVE_COMMONS.items()
+    for version in ("2.0", "2.5", "3.0", "4.0")
+    for text in (f"under CC {short} {version}", f"Creative Commons {long} {version}", f"creativecommons.org/licenses/{short}/{version}")
+]
+
+#: Tags of source files; those of one-word licences are too short to compare.
+NOTICES += [(license, f"SPDX-License-Identifier: {license}") for license in sorted({name for name, _ in NOTICES}) if "-" in license]
+
 
 def words_of(text: Column) -> Column:
     return F.split(F.lower(F.btrim(F.regexp_replace(text, r"[\s\p{Punct}]+", " "))), " ")
