@@ -3,10 +3,11 @@
 How pieces share sequences is planned on the histogram of their lengths, which is small
 however many documents there are. A configuration is a set of lengths that fits into one
 sequence. The linear program asks how often to use each configuration so that every piece
-finds a place. It is solved by multiplicative weights: each length has a price that rises
-while much of it is left to place, and long pieces, which are hard to place late, cost more than
-their share of the room. A knapsack dynamic program over the capacity finds
-the dearest configurations at these prices. Their shares are rounded down to whole
+finds a place. It is not solved exactly but filled greedily at nearly fixed prices: long pieces,
+which are hard to place late, cost more than their share of the room, and a length of which
+much is left costs up to two percent more than one nearly used up. A knapsack dynamic
+program over the capacity finds the dearest configurations at these prices, and each is used
+as often as the pieces left allow. Their shares are rounded down to whole
 sequences, with a tenth of each held back, so that the rest has pieces of every length
 left to fill gaps with. That rest is packed best-fit, longest pieces first.
 
