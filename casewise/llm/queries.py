@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.llm import benchmarks, chat, html, language, licenses, packing, quality, repeats, simhash, urls
-
+from casewise.llm import benchmarks, chat, exact, html, language, licenses, packing, prefixes, quality, repeats, search, simhash, urls
+from casewise.session import reliable_checkpoint
 
 URL_RULES = {
     "org/": "allow",
@@ -109,3 +112,56 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, distances and verdict of the quality rules for every document."""
     return quality.judge_quality(read(spark, folder, "documents"))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that are equal but for white space, and the one of each group that stays."""
+    found = exact.exact_duplicates(read(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def digest_lists(rows: DataFrame) -> DataFrame:
+    """(sequence, ends_sha256) of rows (sequence, conv_id): a digest of each sequence's ordered ids.
+
+    Ids stream through the digest, so a list may be longer than memory.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, state, done = None, None, []
+        for batch in batches:
+            for sequence, conv_id in zip(*(column.to_pylist() for column in batch.columns)):
+                if sequence != current:
+                    done += [(current, state.hexdigest())] if state else []
+                    current, state = sequence, hashlib.sha256(str(conv_id).encode())
+                else:
+                    state.update(f",{conv_id}".encode())
+            yield pa.RecordBatch.from_pylist([{"sequence": s, "ends_sha256": d} for s, d in done], result)
+            done = []
+        if state:
+            yield pa.RecordBatch.from_pylist([{"sequence": current, "ends_sha256": state.hexdigest()}], result)
+
+    result = pa.schema([("sequence", pa.string()), ("ends_sha256", pa.string())])
+    ordered = rows.select("sequence", "conv_id").repartition("sequence").sortWithinPartitions("sequence", "conv_id")
+    return ordered.mapInArrow(digest, "sequence string, ends_sha256 string")
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix trie of conversations, with a digest of the conversations that end at each node."""
+    sequences = reliable_checkpoint(prefixes.conversation_sequences(turns, conversations))
+    nodes = prefixes.prefix_trie(sequences)
+    ended = nodes.where("sequence is not null").join(digest_lists(sequences), "sequence")
+    return ended.unionByName(nodes.where("sequence is null"), allowMissingColumns=True).select(
+        "conv_id",
+        F.col("depth").cast("long").alias("depth"),
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.ranked_search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
