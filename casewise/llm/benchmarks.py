@@ -51,20 +51,25 @@ def fingerprints(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, le
 
 
 class Benchmark:
-    """Fingerprints and weighted shingles of benchmark items, grouped by their word count."""
+    """Fingerprints and weighted shingles of benchmark items, grouped by their word count.
 
-    def __init__(self, items: list[tuple[int, str]], size: int, frequency: dict[tuple[bytes, ...], int], n_items: int):
+    ``repeated`` counts the shingles that several of all ``n_items`` items have, which also
+    may be items of other slices.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], size: int, repeated: dict[tuple[bytes, ...], int], n_items: int):
         self.size, self.rare = size, 1 + math.log(max(n_items, 1))
-        self.weight = {shingle: self.rare - math.log(n) for shingle, n in frequency.items()}
-        self.items, weight_of = [], {}
+        self.weight = {shingle: self.rare - math.log(n) for shingle, n in repeated.items()}
+        self.items, weight_of, own = [], {int(shingle_hashes([*s], size)[0]): w for s, w in self.weight.items()}, set()
         self.index: dict[int, dict[tuple[int, int], list[int]]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in items:
             words = words_of(text)
             if not words:
                 continue
             shingles, hashes = shingles_of(words, size), shingle_hashes(words, size)
-            weights = np.array([self.weight[s] for s in shingles])
+            weights = np.array([self.weight.get(s, self.rare) for s in shingles])
             weight_of.update(zip(hashes.tolist(), weights.tolist()))
+            own.update(hashes.tolist())
             print_ = fingerprints(hashes, weights, np.zeros(1, np.int64), len(hashes))[0]
             for place, byte in enumerate(print_.tolist()):
                 for flipped in NEAR_BYTES:
@@ -72,6 +77,7 @@ class Benchmark:
             self.items.append((item_id, Counter(shingles), print_))
         self.hashes = np.array(sorted(weight_of), np.uint64)
         self.weights = np.array([weight_of[h] for h in self.hashes.tolist()])
+        self.own = np.array([h in own for h in self.hashes.tolist()], float)
         self.seen = np.zeros(1 << 20, bool)
         self.seen[self.hashes >> np.uint64(44)] = True
 
@@ -99,7 +105,9 @@ class Benchmark:
         if not len(hits):
             return
         weights, shared = np.full(len(hashes), self.rare), np.zeros(len(hashes))
-        weights[hits] = shared[hits] = self.weights[np.searchsorted(self.hashes, hashes[hits])]
+        known = np.searchsorted(self.hashes, hashes[hits])
+        weights[hits] = self.weights[known]
+        shared[hits] = self.weights[known] * self.own[known]
         total, held = (np.concatenate([[0.0], np.cumsum(x)]) for x in (weights, shared))
         for n_words in [only] if only else [n for n in self.index if n >= self.size]:
             length = min(n_words - size + 1, len(hashes))
@@ -120,6 +128,17 @@ class Benchmark:
                         found[item_id] = (score, start, n_words)
 
 
+def repeated_shingles(items: DataFrame, size: int) -> dict[tuple[bytes, ...], int]:
+    """Shingles that more than one item has, with the number of these items."""
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"shingle": [b" ".join(s) for text in batch["text"] for s in set(shingles_of(words_of(text), size))]})
+
+    counted = items.select("text").mapInPandas(split, "shingle binary").groupBy("shingle").count().where("count > 1")
+    return {tuple(bytes(r["shingle"]).split(b" ")): r["count"] for r in counted.collect()}
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -137,22 +156,23 @@ def contaminated(
     items have weigh more. Items shorter than a shingle count as a single one. Case and
     ASCII punctuation do not matter. Null and wordless texts on either side match nothing;
     repeated documents each give their pairs. The benchmark travels to the tasks in slices
-    of at most about ``SLICE_BYTES`` bytes, each compared with all documents in turn.
+    of at most about ``SLICE_BYTES`` bytes, each compared with all documents in turn; weights
+    come from the whole benchmark, so the slices do not change the result.
 
     Returns (id_column, item_id, similarity, first_word, n_words).
     """
     items = benchmark.select(F.col(item_id_column).cast("long").alias("id"), F.col(item_text_column).cast("string").alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
+    size, n_items = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
     n_slices = 1 + size // SLICE_BYTES
+    repeated = repeated_shingles(items, shingle_words)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = f"`{id_column}` long, item_id long, similarity double, first_word long, n_words long"
 
     def compared(part: int) -> DataFrame:
         rows = [(r["id"], r["text"]) for r in items.where(F.pmod(F.xxhash64("id"), F.lit(n_slices)) == part).collect()]
-        frequency = Counter(s for _, text in rows for s in set(shingles_of(words_of(text), shingle_words)))
 
         def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            index = Benchmark(rows, shingle_words, frequency, len(rows))
+            index = Benchmark(rows, shingle_words, repeated, n_items)
             for batch in batches:
                 found = [
                     (doc_id, item_id, *match)

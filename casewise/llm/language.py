@@ -61,16 +61,16 @@ def ngram_shares(text: str | None, is_letter: np.ndarray) -> np.ndarray | None:
 
 def fit_machine(rows: np.ndarray, positive: np.ndarray, strength: float = 1e-3, steps: int = 150) -> np.ndarray:
     """Weights and a final offset of a linear machine with squared hinge loss and balanced classes."""
-    rows = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
-    sign = np.where(positive, 1.0, -1.0)
-    balance = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1))
-    rate = 1 / (2 * (balance * np.einsum("ij,ij->i", rows, rows)).sum() + 2 * strength)
-    weights = ahead = np.zeros(rows.shape[1])
+    sign = np.where(positive, 1, -1).astype(rows.dtype)
+    balance = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)).astype(rows.dtype)
+    squares = np.einsum("ij,ij->i", rows, rows) + 1
+    rate = rows.dtype.type(1 / (2 * (balance * squares).sum() + 2 * strength))
+    weights = ahead = np.zeros(rows.shape[1] + 1, rows.dtype)
     for step in range(steps):
-        short = np.maximum(0, 1 - sign * (rows @ ahead))
-        gradient = -2 * rows.T @ (balance * sign * short) + 2 * strength * ahead
+        short = balance * sign * np.maximum(0, 1 - sign * (rows @ ahead[:-1] + ahead[-1]))
+        gradient = -2 * np.append(short @ rows, short.sum()) + rows.dtype.type(2 * strength) * ahead
         before, weights = weights, ahead - rate * gradient
-        ahead = weights + step / (step + 3) * (weights - before)
+        ahead = weights + rows.dtype.type(step / (step + 3)) * (weights - before)
     return weights
 
 
@@ -102,35 +102,44 @@ class LanguageModel:
 
 
 def learn_languages(
-    labelled: DataFrame, text_column: str = "text", language_column: str = "lang", rows_per_language: int = 500
+    labelled: DataFrame, text_column: str = "text", language_column: str = "lang", sample_rows: int = 2000
 ) -> LanguageModel:
-    """Train on about ``rows_per_language`` rows of each language, spread over the table.
+    """Train on about ``sample_rows`` different texts, as many of each language, spread over the table.
 
-    Rows without a language or without a letter teach nothing. Only the two named columns
-    are read. The rows' n-gram shares, not their texts, are collected.
+    Rows without a language or without a letter teach nothing, and copies of a text teach
+    once. Only the two named columns are read. The n-gram shares that aren't zero are
+    collected, not the texts; the driver holds one table of 32 KB for each sampled text.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where("lang is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    names = sorted(counts)
+    rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(language_column).alias("lang"))
+    rows = rows.where("lang is not null and text is not null").withColumn("key", F.xxhash64("text", F.lit("sample")))
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")).collect()}
     is_letter = is_letter_table()
 
-    @F.pandas_udf("binary")
-    def shares(texts: pd.Series) -> pd.Series:
-        found = (ngram_shares(t, is_letter) for t in texts)
-        return pd.Series([None if f is None else f.astype(np.float32).tobytes() for f in found], dtype=object)
+    @F.pandas_udf("struct<places: binary, shares: binary>")
+    def sparse_shares(texts: pd.Series) -> pd.DataFrame:
+        found = []
+        for shares in (ngram_shares(t, is_letter) for t in texts):
+            places = np.flatnonzero(shares) if shares is not None else np.array([], int)
+            held = shares[places] if len(places) else places
+            found.append((places.astype("<u2").tobytes(), held.astype("<f4").tobytes()))
+        return pd.DataFrame(found, columns=["places", "shares"])
 
-    part = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
+    part = F.pmod("key", F.lit(1_000_000)) / 1_000_000
     wanted = F.lit(False)
-    for name in names:
-        wanted = wanted | ((F.col("lang") == name) & (part < rows_per_language / counts[name]))
-    sample = rows.where(wanted).select("lang", shares("text").alias("shares")).where("shares is not null").collect()
+    for name in sorted(counts):
+        wanted = wanted | ((F.col("lang") == name) & (part < sample_rows / len(counts) / max(counts[name], 1)))
+    sample = rows.where(wanted).groupBy("lang", "key").agg(F.first("text").alias("text"))
+    sample = sample.select("lang", "key", sparse_shares("text").alias("found")).where("length(found.places) > 0").collect()
     if not sample:
         return LanguageModel([], {}, [], np.zeros((FEATURES + 1, 0)))
-    sample.sort(key=lambda r: (r["lang"], r["shares"]))
-    table = np.stack([np.frombuffer(r["shares"], np.float32) for r in sample])
+    sample.sort(key=lambda r: (r["lang"], r["key"]))
+    table = np.zeros((len(sample), FEATURES), np.float32)
+    for row, r in zip(table, sample):
+        row[np.frombuffer(r["found"]["places"], "<u2")] = np.frombuffer(r["found"]["shares"], "<f4")
     labels = np.array([r["lang"] for r in sample])
-    scale = 1 / (table.std(axis=0) + 1e-4) / np.sqrt(FEATURES)
-    table = table * scale
+    spread = np.sqrt(np.maximum(0, np.einsum("ij,ij->j", table, table) / len(table) - table.mean(axis=0) ** 2))
+    scale = (1 / (spread + 1e-4) / np.sqrt(FEATURES)).astype(np.float32)
+    table *= scale
 
     languages: dict[str, list[str]] = {}
     for name in np.unique(labels).tolist():
@@ -142,7 +151,7 @@ def learn_languages(
     for pair in pairs:
         both = np.isin(labels, pair)
         machines.append(fit_machine(table[both], labels[both] == pair[0]))
-    weights = np.stack(machines, axis=1)
+    weights = np.stack(machines, axis=1).astype(np.float64)
     weights[:-1] *= scale[:, None]
     return LanguageModel(families, languages, pairs, weights)
 

@@ -122,8 +122,9 @@ class WordEncoder:
     """Token ids of texts, put together from the remembered ids of their words.
 
     Words are what plain spaces and line breaks separate, which gives the ids of the whole
-    text for tokenizers that drop white space. New words are encoded many at a time with a
-    mark between them that no word can contain.
+    text for tokenizers that drop white space. New words are encoded many at a time. Where
+    tokens tell the end of a word, words of letters alone are told apart by that; others get
+    a mark between them that no word can contain.
     """
 
     mark = " <between words> "
@@ -135,26 +136,50 @@ class WordEncoder:
         self.tokenizer.add_special_tokens([self.mark])
         self.mark_id = self.tokenizer.token_to_id(self.mark)
         self.ignores_case = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, words: list[str], between: str) -> list[np.ndarray]:
+        groups = (words[i : i + 500] for i in range(0, len(words), 500))
+        encoded = self.tokenizer.encode_batch_fast([between.join(group) for group in groups], add_special_tokens=False)
+        return [np.array(e.ids, "<u4") for e in encoded]
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Remember the ids of words of letters, which must each end with a token of its own kind."""
+        if not words:
+            return
+        ids = np.concatenate(self._ids(words, " "))
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+        if len(ends) != len(words):
+            return self._encode_marked(words)
+        packed, ends = ids.tobytes(), ends.tolist()
+        self.known.update(zip(words, (packed[a:b] for a, b in zip([0, *ends], ends))))
+
+    def _encode_marked(self, words: list[str]) -> None:
+        for at, ids in enumerate(self._ids(words, self.mark)):
+            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
+            packed = ids.tobytes()
+            spans = zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())
+            self.known.update(zip(words[500 * at : 500 * (at + 1)], (packed[a:b] for a, b in spans)))
+
     def _learn(self, words: set[str]) -> None:
         """Remember new words; a full stop or comma after a letter is a token of its own."""
-        stems = {w: (w[:-1] if w[-1:] in (".", ",") and w[-2:-1].isalpha() else w) for w in words}
+        stems = {w: (w[:-1] if w[-1:] in (".", ",") and w[-2:-1].lower()[-1:].isalpha() else w) for w in words}
         plain = {stem: stem.lower() if self.ignores_case and stem.isascii() else stem for stem in stems.values()}
-        new = [*({*plain.values(), ".", ","} - self.known.keys())]
-        groups = [new[i : i + 500] for i in range(0, len(new), 500)]
-        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(list(map(self.mark.join, groups)), add_special_tokens=False)):
-            ids = np.array(encoded.ids, "<u4")
-            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
-            packed = ids.tobytes()
-            self.known.update(zip(group, (packed[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist()))))
+        new = {*plain.values(), ".", ","} - self.known.keys()
+        of_letters = [word for word in new if word.isalpha() and word.lower().isalpha()]
+        self._encode_words(of_letters)
+        self._encode_marked([*new.difference(of_letters)])
         known = self.known
         known.update({w: known[plain[stem]] + (b"" if stem is w else known[w[-1]]) for w, stem in stems.items()})
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers; none for a null text."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        words = {w for row in split for w in row}
+        words = set().union(*split)
         if len(self.known) + len(words) > KNOWN_WORDS:
             self.known.clear()
         self._learn(words - self.known.keys())
