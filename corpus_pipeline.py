@@ -14,14 +14,24 @@ from pyspark.sql import functions as F
 from casewise.llm import benchmarks, language, packing, queries, repeats, simhash
 from casewise.session import output_dir
 
+LEAST_SCORE = 0.5
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without letters."""
+    """Drop documents whose language can't be told, and write the language of those that lack it.
+
+    Null texts, texts without letters and texts with a score below ``LEAST_SCORE`` go. A table
+    without any labelled document teaches no language and is left as it is.
+    """
     model = language.learn_languages(docs)
+    if not model.families:
+        return docs
     found = language.identify_languages(docs.withColumn("_input", F.struct("*")), model)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select("_input.*")
+    known = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    values = {"lang": F.coalesce("_input.lang", "lang_pred")}
+    return known.select(*(values.get(c, F.col(f"_input.`{c}`")).alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
