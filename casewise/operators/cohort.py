@@ -156,12 +156,20 @@ def surviving_cases(
     attorney) then join on the file number, the person rules (open case, ever
     flagged) on the person.
     """
-    outcomes = file_outcomes(dispositions, rules)
+    single = single_attorney_cases(case_events, rules.appearance_purposes)
+    return apply_rules(cases, file_outcomes(dispositions, rules), single, rules)
+
+
+def apply_rules(cases: DataFrame, outcomes: DataFrame, single_attorney: DataFrame, rules: EligibilityRules = DEFAULT_RULES) -> DataFrame:
+    """Surviving cases by ``file_outcomes`` and the file numbers with one attorney.
+
+    Holds for any set of cases that has all cases of its persons.
+    """
     candidates = closed_within(cases, rules.as_of, rules.months)
     by_file = (
         candidates.join(outcomes, FILE, "left")
         .filter(~F.coalesce(F.col("_transferred"), F.lit(False)))
-        .join(single_attorney_cases(case_events, rules.appearance_purposes), FILE, "left_semi")
+        .join(single_attorney, FILE, "left_semi")
     )
     return exclude_open_clients(by_file, cases).join(people_flagged_by(cases, outcomes), PERSON, "left_anti")
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from casewise.session import checkpoint_dir, output_dir, store_table
-from casewise.streaming import ingest
+from casewise.streaming import current_cohort, ingest
 
 
 def run_folder(spark: SparkSession, name: str, source_dir: str) -> str:
@@ -26,7 +26,7 @@ def streaming_single_attorney(spark: SparkSession, source_dir: str) -> DataFrame
 
 def streaming_export_ingest(spark: SparkSession, source_dir: str, quarantine_table: str = "streamed_quarantine") -> DataFrame:
     """Name records parsed from the streamed export lines; malformed ones go to ``quarantine_table``."""
-    root = run_folder(spark, "export_ingest", source_dir)
+    root = run_folder(spark, "export_feed", source_dir)
     records, malformed = ingest.run_export_ingest(ingest.table_stream(spark, source_dir, "export_lines"), root, ended=True)
     store_table(malformed, quarantine_table)
     return records
@@ -34,6 +34,6 @@ def streaming_export_ingest(spark: SparkSession, source_dir: str, quarantine_tab
 
 def incremental_eligible_cases(spark: SparkSession, source_dir: str) -> DataFrame:
     """The eligible-case table kept current from streamed cases, dispositions and events."""
-    root = run_folder(spark, "incremental_cohort", source_dir)
+    root = run_folder(spark, "current_cohort", source_dir)
     streams = {name: ingest.table_stream(spark, source_dir, name) for name in ("case_files", "dispositions", "case_events")}
-    return ingest.run_incremental_cohort(streams, root)
+    return current_cohort.run_incremental_cohort(streams, root)

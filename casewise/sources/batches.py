@@ -1,10 +1,9 @@
-"""Restartable loading of export batches: append-only and keyed merge, with a ledger.
+"""Restartable loading of export batches, with a ledger.
 
 Every batch is written to its own folder and recorded in a ledger only after the
 write finished. Readers see exactly the folders the ledger lists, so a batch whose
 job stopped halfway is invisible and is simply written again on restart; a batch
-already in the ledger is skipped. Merges write a new version folder per batch and
-the ledger names the current version, so a rerun never applies a batch twice.
+already in the ledger is skipped.
 """
 
 from __future__ import annotations
@@ -75,44 +74,3 @@ def read_appended(table: BatchTable, schema: T.StructType) -> DataFrame:
     if not folders:
         return table.spark.createDataFrame([], schema)
     return table.spark.read.schema(schema).parquet(*folders)
-
-
-def merge_batch(current: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(new current table, quarantined rows): batch rows replace or insert by ``key``.
-
-    A key with two or more distinct rows inside the batch is quarantined and
-    changes nothing.
-    """
-    rows = batch.distinct()
-    versions = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
-    clean_keys = versions.filter(F.col("_versions") == 1).select(key)
-    conflicting = versions.filter(F.col("_versions") > 1).select(key)
-    incoming = rows.join(clean_keys, key, "left_semi")
-    kept = current.join(incoming.select(key), key, "left_anti")
-    quarantined = rows.join(conflicting, key, "left_semi")
-    return kept.unionByName(incoming), quarantined
-
-
-def upsert_batches(
-    table: BatchTable, batches: Iterable[tuple[str, DataFrame]], key: str, schema: T.StructType
-) -> DataFrame:
-    """Merge each batch not yet in the ledger into the current version; return the current table."""
-    done = table.done()
-    for batch_id, df in batches:
-        if batch_id in done:
-            continue
-        current = read_current(table, schema)
-        merged, quarantined = merge_batch(current, df.select(*schema.fieldNames()), key)
-        folder = table.folder("version", batch_id)
-        merged.write.mode("overwrite").parquet(folder)
-        quarantined.write.mode("overwrite").parquet(table.folder("quarantine", batch_id))
-        table.record(batch_id, folder)
-        done.add(batch_id)
-    return read_current(table, schema)
-
-
-def read_current(table: BatchTable, schema: T.StructType) -> DataFrame:
-    entries = table.ledger()
-    if not entries:
-        return table.spark.createDataFrame([], schema)
-    return table.spark.read.schema(schema).parquet(entries[-1][1])

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: attorney counts, the export line feed and the current cohort.
+"""Structured Streaming jobs: attorney counts and the export line feed.
 
 Progress and state live in the query's checkpoint folder; every sink write is keyed
 by micro-batch (a folder per batch, recorded in a ledger after it is written), so a
@@ -8,16 +8,14 @@ restarted query replays at most the unfinished batch and never doubles a row.
 from __future__ import annotations
 
 import os
-import threading
-from collections.abc import Mapping
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from casewise.config import APPEARANCE_PURPOSES, DEFAULT_RULES, EligibilityRules
-from casewise.operators import cohort, exports
-from casewise.sources.batches import BatchTable, read_appended
+from casewise.config import APPEARANCE_PURPOSES
+from casewise.operators import exports
+from casewise.sources.batches import BatchTable
 from casewise.sources.tables import apply_load_rule, declared_schema
 
 
@@ -59,101 +57,87 @@ def run_single_attorney(events: DataFrame, checkpoint: str, output: str) -> Data
     return events.sparkSession.read.parquet(output)
 
 
+class ExportFeed:
+    """Landed lines of a feed of export files, and what was parsed of them.
+
+    A file is parsed once a line of a later file has arrived, or when the feed has ended so
+    far. If more of its lines arrive after that, it is parsed again, and only the latest
+    reading of a file counts. Lines of files that are done with are never read again.
+    """
+
+    LINES = "file_name string, folder string, n_lines long, first_line long"
+    READ = "file_name string, n_lines long, reading long"
+    RECORDS = ", ".join(["reading long, file_name string, line_no long", *(f"{c} string" for c in exports.NAME_EXPORT_FIELDS)])
+    MALFORMED = "reading long, file_name string, line_no long, reason string, record string"
+
+    def __init__(self, spark: SparkSession, root: str, block_lines: int = exports.BLOCK_LINES):
+        self.spark, self.root, self.block_lines = spark, root, block_lines
+        self.landed = BatchTable(spark, "landed_lines", f"{root}/landed")
+        self.readings = BatchTable(spark, "readings", f"{root}/readings")
+
+    def _read(self, table: BatchTable, part: str, schema: str) -> DataFrame:
+        folders = [f"{folder}/{part}" for _, folder in table.ledger()]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def land(self, batch: DataFrame, batch_id: str) -> None:
+        if batch_id in self.landed.done():
+            return
+        folder = f"{self.landed.root}/{uuid.uuid4().hex}"
+        batch.write.parquet(f"{folder}/lines")
+        stored = self.spark.read.schema(batch.schema).parquet(f"{folder}/lines")
+        files = stored.groupBy("file_name").agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line"))
+        files.withColumn("folder", F.lit(folder)).coalesce(1).write.parquet(f"{folder}/files")
+        self.landed.record(batch_id, folder)
+
+    def parse(self, ended: bool) -> None:
+        """Parse every complete file with lines that no reading has seen."""
+        parts = self._read(self.landed, "files", self.LINES)
+        files = parts.groupBy("file_name").agg(F.sum("n_lines").alias("n_lines"), F.min("first_line").alias("first_line"))
+        latest = files.agg(F.max("first_line")).first()[0]
+        complete = files if ended or latest is None else files.where(F.col("first_line") < latest)
+        known = self._latest().select("file_name", F.col("n_lines").alias("read_lines"))
+        new = complete.join(known, "file_name", "left").where("read_lines is null or read_lines <> n_lines").select("file_name", "n_lines")
+        folders = [r[0] for r in parts.join(new, "file_name", "left_semi").select("folder").distinct().collect()]
+        if not folders:
+            return
+        lines = self.spark.read.schema(declared_schema("export_lines")).parquet(*(f"{f}/lines" for f in folders))
+        valid, malformed = exports.parse_export_lines(lines.join(new, "file_name", "left_semi"), self.block_lines)
+        reading, folder = F.lit(len(self.readings.ledger())).cast("long").alias("reading"), f"{self.readings.root}/{uuid.uuid4().hex}"
+        for name, rows in (("records", valid), ("malformed", malformed), ("files", new)):
+            rows.select("*", reading).write.parquet(f"{folder}/{name}")
+        self.readings.record(folder.rsplit("/", 1)[1], folder)
+
+    def _latest(self) -> DataFrame:
+        """The latest reading of each file, with the lines it saw."""
+        seen = self._read(self.readings, "files", self.READ).groupBy("file_name")
+        return seen.agg(F.max("reading").alias("reading"), F.max_by("n_lines", "reading").alias("n_lines"))
+
+    def result(self) -> tuple[DataFrame, DataFrame]:
+        """(records, malformed records) of the latest reading of each file."""
+        latest = self._latest()
+        parts = (self._read(self.readings, *part) for part in (("records", self.RECORDS), ("malformed", self.MALFORMED)))
+        records, malformed = (p.join(latest, ["file_name", "reading"], "left_semi").select(*p.columns[1:]) for p in parts)
+        return records, malformed
+
+
 def run_export_ingest(
     lines: DataFrame, root: str, block_lines: int = exports.BLOCK_LINES, ended: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """Parse streamed export lines file by file as each file completes; (records, quarantine).
+    """Parse streamed export lines as their files complete; (records, malformed records).
 
-    A file is complete once a line of a later file has arrived, or when the caller says
-    that the feed has ``ended``; until then the last file waits for the next run. Landed lines, emitted records and quarantined records are batch tables with
-    ledgers, so a restart resumes where the last recorded write ended.
+    With ``ended`` the last file counts as complete too; it is parsed again should more of
+    it arrive in a later run.
     """
-    spark = lines.sparkSession
-    landed = BatchTable(spark, "landed_lines", os.path.join(root, "landed"))
-    records = BatchTable(spark, "records", os.path.join(root, "records"))
-    quarantine = BatchTable(spark, "quarantine", os.path.join(root, "quarantine"))
-    line_schema = declared_schema("export_lines")
-
-    def emit(upto_exclusive: bool) -> None:
-        all_lines = read_appended(landed, line_schema)
-        files = all_lines.groupBy("file_name").agg(F.min("line_id").alias("first"))
-        order = sorted((r.first, r.file_name) for r in files.collect())
-        ready = [f for _, f in (order[:-1] if upto_exclusive else order)]
-        done = records.done()
-        for name in ready:
-            if name in done:
-                continue
-            valid, bad = exports.parse_export_lines(all_lines.filter(F.col("file_name") == name), block_lines)
-            bad_folder = quarantine.folder("file", name)
-            bad.write.mode("overwrite").parquet(bad_folder)
-            if name not in quarantine.done():
-                quarantine.record(name, bad_folder)
-            folder = records.folder("file", name)
-            valid.write.mode("overwrite").parquet(folder)
-            records.record(name, folder)
+    feed = ExportFeed(lines.sparkSession, root, block_lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        key = str(batch_id)
-        if key not in landed.done():
-            folder = landed.folder("batch", key)
-            batch.write.mode("overwrite").parquet(folder)
-            landed.record(key, folder)
-        emit(upto_exclusive=True)
+        feed.land(batch, str(batch_id))
+        feed.parse(ended=False)
 
     query = (
         lines.writeStream.option("checkpointLocation", os.path.join(root, "_checkpoint"))
         .foreachBatch(write).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    if ended:
-        emit(upto_exclusive=False)
-    record_schema = T.StructType(
-        [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
-        + [T.StructField(c, T.StringType()) for c in exports.NAME_EXPORT_FIELDS]
-    )
-    bad_schema = "file_name string, line_no bigint, reason string, record string"
-    return read_appended(records, record_schema), read_appended(quarantine, T._parse_datatype_string(bad_schema))
-
-
-def run_incremental_cohort(
-    streams: Mapping[str, DataFrame], root: str, rules: EligibilityRules = DEFAULT_RULES, table: str = "survey_cases"
-) -> DataFrame:
-    """Keep ``table`` equal to the eligible cases of every row streamed so far.
-
-    Each source's micro-batches land in a batch table; after each landing the cohort
-    is recomputed from the landed rows, so late rows that exclude a case retract it.
-    """
-    from casewise.session import store_table
-
-    spark = next(iter(streams.values())).sparkSession
-    lock = threading.Lock()
-    tables = {name: BatchTable(spark, name, os.path.join(root, name)) for name in streams}
-
-    def landed(name: str) -> DataFrame:
-        return apply_load_rule(read_appended(tables[name], declared_schema(name)))
-
-    def refresh() -> None:
-        cases = cohort.eligible_cases(landed("case_files"), landed("dispositions"), landed("case_events"), rules)
-        store_table(cases, table)
-
-    def writer(name: str):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            with lock:
-                key = str(batch_id)
-                if key not in tables[name].done():
-                    folder = tables[name].folder("batch", key)
-                    batch.write.mode("overwrite").parquet(folder)
-                    tables[name].record(key, folder)
-                refresh()
-        return write
-
-    queries = [
-        df.writeStream.option("checkpointLocation", os.path.join(root, f"_checkpoint_{name}"))
-        .foreachBatch(writer(name)).trigger(availableNow=True).start()
-        for name, df in streams.items()
-    ]
-    for q in queries:
-        q.awaitTermination()
-    with lock:
-        refresh()
-    return spark.table(table)
+    feed.parse(ended)
+    return feed.result()

@@ -6,11 +6,14 @@ import os
 import shutil
 import tempfile
 
+from pyspark.sql import functions as F
+
 from casewise.config import APPEARANCE_PURPOSES
 from casewise.operators import cohort, exports
+from casewise.plans import streams as jobs
 from casewise.plans import survey
-from casewise.sources.tables import Tables
-from casewise.streaming import ingest
+from casewise.sources.tables import Tables, apply_load_rule
+from casewise.streaming import current_cohort, ingest
 
 
 def landing_folder(source_dir: str, table: str, parts: int, spark):
@@ -56,7 +59,7 @@ def test_export_ingest_equals_batch_parse(spark, small_dir):
 def test_incremental_cohort_equals_batch(spark, small_dir):
     run = tempfile.mkdtemp(prefix="run-")
     streams = {n: ingest.table_stream(spark, small_dir, n) for n in ("case_files", "dispositions", "case_events")}
-    got = ingest.run_incremental_cohort(streams, run, table="survey_cases_stream").collect()
+    got = current_cohort.run_incremental_cohort(streams, run, table="survey_cases_stream").collect()
     t = Tables(spark, small_dir)
     want = survey.cohort_cases(t).collect()
     assert sorted(got) == sorted(want)
@@ -72,3 +75,43 @@ def test_export_ingest_resumes_in_the_middle_of_a_file(spark, small_dir, tmp_pat
         records, _ = ingest.run_export_ingest(ingest.table_stream(spark, str(tmp_path), "export_lines"), run, ended=last)
     valid, _ = exports.parse_export_lines(lines)
     assert sorted(records.collect()) == sorted(valid.collect())
+
+
+def test_export_ingest_job_takes_in_lines_that_arrive_later(spark, small_dir, tmp_path):
+    lines = Tables(spark, small_dir).export_lines
+    middle = lines.approxQuantile("line_id", [0.5], 0.0)[0]
+    for part in (lines.filter(lines.line_id <= middle), lines.filter(lines.line_id > middle)):
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "export_lines.parquet"))
+        found = jobs.streaming_export_ingest(spark, str(tmp_path), "later_quarantine")
+        so_far = spark.read.parquet(str(tmp_path / "export_lines.parquet"))
+        valid, malformed = exports.parse_export_lines(so_far)
+        assert sorted(found.collect()) == sorted(valid.collect())
+        assert sorted(spark.table("later_quarantine").collect()) == sorted(malformed.collect())
+
+
+def test_late_rows_judge_only_their_own_persons(spark, small_dir, tmp_path):
+    t = Tables(spark, small_dir)
+    state = current_cohort.CurrentCohort(spark, str(tmp_path), n_buckets=8)
+    tables = {name: t.raw(name) for name in ("case_events", "dispositions", "case_files")}
+    for name, rows in tables.items():
+        state.add(name, rows)
+    before = {r.cas_aliasid for r in state.eligible.read().collect() if r.cas_aliasid}
+    chosen = sorted(before)[:3]
+    files = {r.cas_aliasid: r.cas_file_number for r in state.eligible.read().collect()}
+
+    # Made up for the test: an open case, a mental-health outcome and a second attorney that arrive late.
+    open_case = tables["case_files"].where(f"cas_file_number = '{files[chosen[0]]}'").limit(1)
+    open_case = open_case.withColumns({"cas_case_status": F.lit("O"), "cas_file_number": F.lit("999999991")})
+    late = [
+        ("case_files", open_case),
+        ("dispositions", tables["dispositions"].limit(1).withColumns({"dsp_file_number": F.lit(files[chosen[1]]), "dsp_action": F.lit("730")})),
+        ("case_events", tables["case_events"].where("evt_purpose = 'ARR'").limit(1).withColumns({"evt_file_number": F.lit(files[chosen[2]]), "evt_attorney": F.lit("LATE")})),
+    ]
+    for (name, rows), person in zip(late, chosen):
+        assert {r[0] for r in state.add(name, rows).collect()} == {f"person {person}"}
+        assert state.add(name, rows).count() == 1
+        tables[name] = tables[name].unionByName(rows)
+    want = cohort.eligible_cases(*(apply_load_rule(tables[n]) for n in ("case_files", "dispositions", "case_events")))
+    order = lambda rows: sorted(map(str, rows))
+    assert order(state.eligible.read().drop("_owner").collect()) == order(want.collect())
+    assert files[chosen[0]] not in {r.cas_file_number for r in want.collect()}
