@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 
 from casewise.config import NULL_TOKENS
 from casewise.session import store_table
-from casewise.sources.tables import EXPORT_TABLES, apply_load_rule, read_raw
+from casewise.sources.quoted_csv import read_quoted_csv
+from casewise.sources.tables import EXPORT_TABLES, apply_load_rule, conform, declared_schema, read_raw
 
 
 def _sum_columns(cols: list) -> F.Column:
@@ -51,25 +52,13 @@ def load_case_exports(spark: SparkSession, source_dir: str, tables: tuple[str, .
     return reduce(DataFrame.unionByName, stats)
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str, encoding: str = "ISO-8859-1", multi_line: bool = True) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, table: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """A quoted, comma-separated export with a header, every declared column as text, load rule applied.
 
     The header must name every declared column, in any case and order; other columns are
-    ignored. Values may hold line breaks; a large file without any is read by many tasks
-    when ``multi_line`` is off.
+    ignored. Values may hold line breaks; many tasks read a large file all the same.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    from casewise.sources.tables import conform, declared_schema
-
-    return apply_load_rule(conform(df, declared_schema(table), table))
+    return apply_load_rule(conform(read_quoted_csv(spark, path, encoding), declared_schema(table), table))
 
 
 def load_directory(spark: SparkSession, directory: str, tables: tuple[str, ...] = EXPORT_TABLES) -> dict[str, DataFrame]:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from casewise.session import store_table
-from casewise.sources import loading
+from casewise.sources import loading, quoted_csv
 from casewise.sources.tables import MissingColumnsError, Tables, conform, text_schema
 
 
@@ -52,3 +53,23 @@ def test_stored_table_survives_a_failed_write(spark):
     old = spark.table("kept_table")
     assert store_table(old.union(old), "kept_table").count() == 6
     assert store_table(spark.range(2).select(F.lit("x").alias("other")), "kept_table").columns == ["other"]
+
+
+def test_one_file_read_by_many_tasks_equals_one_task(spark, tmp_path):
+    # Made-up values with line breaks, quotes and commas, some longer than a byte range.
+    random.seed(1)
+    value = lambda n: "".join(random.choices(["a", "\u00e9", " ", ",", '""', "\n", "\r\n"], k=n))
+    rows = [[str(n), value(random.choice([0, 3, 10, 60])), value(3)] for n in range(400)]
+    rows[200][1] = value(3000)
+    text = "".join(",".join(f'"{v}"' for v in row) + "\r\n" for row in [["id", "no te", "x"], *rows])
+    (tmp_path / "large.csv").write_bytes(text.encode("latin-1"))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    want = spark.read.csv(str(tmp_path / "large.csv"), header=True, multiLine=True, escape='"', encoding="ISO-8859-1")
+    want = sorted(map(repr, want.collect()))
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+        assert quoted_csv.csv_lines(spark, str(tmp_path / "large.csv"), "ISO-8859-1").rdd.getNumPartitions() > 8
+        found = quoted_csv.read_quoted_csv(spark, str(tmp_path / "large.csv"))
+        assert sorted(map(repr, found.collect())) == want and len(want) == 400
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
