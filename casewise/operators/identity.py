@@ -62,53 +62,47 @@ def person_identity(names: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
+def follow_links(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(ids with the end of their chain and the links to it, ids whose chain runs into a cycle).
+
+    ``links`` has columns id and link. Each round doubles the links followed at once: an id
+    takes over where the id it has reached so far has got to. An id that is still under way
+    after as many links as there are such ids is in a cycle or leads into one; ``reached`` is
+    then in the cycle, and ``least`` is the smallest id, as a number, from each id onward.
+    """
+    ends_here = F.col("link").isNull() | (F.col("link") == F.col("id"))
+    number = F.struct(as_number("id").alias("number"), F.col("id").alias("id"))
+    state = links.select(
+        "id", "link", F.when(ends_here, F.col("id")).otherwise(F.col("link")).alias("reached"),
+        F.when(ends_here, 0).otherwise(1).alias("hops"), ends_here.alias("ended"), number.alias("least"),
+    )
+    state, followed, last_round = reliable_checkpoint(state), 1, False
+    while (under_way := state.where("not ended").count()) and not last_round:
+        last_round = followed > under_way
+        ahead = state.select(F.col("id").alias("reached"), *(F.col(c).alias(f"next_{c}") for c in ("reached", "hops", "ended", "least")))
+        moved = state.where("not ended").join(ahead, "reached", "left").select(
+            "id", "link", F.coalesce("next_reached", "reached").alias("reached"),
+            (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
+            F.coalesce("next_ended", F.lit(True)).alias("ended"), F.least("least", "next_least").alias("least"),
+        )
+        state, followed = reliable_checkpoint(state.where("ended").unionByName(moved)), 2 * followed
+    return state.where("ended"), state.where("not ended")
+
+
 def resolve_alias_chains(names: DataFrame) -> DataFrame:
     """Every name record with the root of its alias chain and the links followed.
 
-    Walkers advance one link per round by a join with the link table; a walker stops
-    at a self-link, a NULL link, an id with no record, or on re-entering its own path
-    (a cycle, whose smallest id becomes the root). Finished walkers leave the active
-    set, and each round's survivors are checkpointed, so rounds stay cheap and lineage
-    short. Rounds equal the longest chain, which is short in practice.
+    A chain ends at a self-link, a NULL link or an id with no record; in a cycle the smallest
+    id becomes the root. A chain of a thousand links takes ten rounds.
     """
     links = names.select(F.col(NAME_ID).alias("id"), F.col(LINK).alias("link")).dropDuplicates(["id"])
-    lookup = links.select(F.col("id").alias("next_id"), F.col("link").alias("next_link"))
-    active = links.select(F.col("id").alias(NAME_ID), F.col("id").alias("cur"), F.col("link").alias("next"),
-                          F.array(F.col("id")).alias("path"))
-    finished: list[DataFrame] = []
-    while True:
-        joined = active.join(lookup, F.col("next") == F.col("next_id"), "left")
-        nxt, cur, path = F.col("next"), F.col("cur"), F.col("path")
-        ends_here = nxt.isNull() | (nxt == cur)
-        no_record = F.col("next_id").isNull()
-        in_path = F.array_contains(path, nxt)
-        cycle = F.slice(path, F.array_position(path, nxt).cast("int"), F.size(path))
-        cycle_min = F.array_min(F.transform(cycle, lambda x: F.struct(as_number(x).alias("k"), x.alias("id"))))["id"]
-        state = joined.withColumn(
-            "_end",
-            F.when(ends_here, F.lit("self")).when(no_record, F.lit("missing")).when(in_path, F.lit("cycle")),
-        )
-        done = state.filter(F.col("_end").isNotNull()).select(
-            NAME_ID,
-            F.when(F.col("_end") == "self", cur).when(F.col("_end") == "missing", nxt).otherwise(cycle_min).alias("root_id"),
-            F.when(F.col("_end") == "self", F.size(path) - 1)
-            .when(F.col("_end") == "missing", F.size(path))
-            .otherwise(F.array_position(path, cycle_min) - 1)
-            .cast("int")
-            .alias("hops"),
-        )
-        finished.append(reliable_checkpoint(done))
-        active = reliable_checkpoint(
-            state.filter(F.col("_end").isNull()).select(
-                NAME_ID, nxt.alias("cur"), F.col("next_link").alias("next"), F.array_append(path, nxt).alias("path")
-            )
-        )
-        if active.isEmpty():
-            break
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    return out
+    ended, circling = follow_links(links)
+    in_cycle = circling.select(F.col("reached").alias("id")).distinct()
+    roots = circling.join(in_cycle, "id", "left_semi").where("least.id = id").select("id", F.lit(True).alias("is_root"))
+    cut = circling.select("id", "link").join(roots, "id", "left")
+    reopened, _ = follow_links(cut.select("id", F.when(F.col("is_root"), F.col("id")).otherwise(F.col("link")).alias("link")))
+    found = ended.unionByName(reopened)
+    return found.select(F.col("id").alias(NAME_ID), F.col("reached").alias("root_id"), F.col("hops").cast("int").alias("hops"))
 
 
 PART_PERSONS = 1000

@@ -100,7 +100,8 @@ def frame_numeric_summary(clean: DataFrame, columns: Sequence[str] = NUMERIC_COL
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns])
         ).alias("_kv")
     ).select("_kv.column_name", "_kv.value")
-    return _finish_summary(long.groupBy("column_name").agg(*summary_aggregates("value")), ["column_name"])
+    every_column = long.sparkSession.createDataFrame([(c, None) for c in columns], "column_name string, value double")
+    return _finish_summary(long.unionByName(every_column).groupBy("column_name").agg(*summary_aggregates("value")), ["column_name"])
 
 
 def client_age_histogram(clean: DataFrame, bins: int = 10) -> DataFrame:
@@ -215,18 +216,26 @@ def compare_sample(clean: DataFrame, sample: DataFrame, columns: Sequence[str] =
     )
 
 
-def multiset_diff(expected: DataFrame, actual: DataFrame) -> DataFrame:
+def multiset_diff(expected: DataFrame, actual: DataFrame, n_buckets: int = 4096) -> DataFrame:
     """Rows whose copies differ between ``expected`` and ``actual``, NULL equal to NULL.
 
-    Both sides are counted per distinct row in one grouping of their union (grouping
-    treats NULLs as equal), so no join on nullable columns is needed.
+    Rows are dealt into buckets by their hash, and each side's rows and the sums of their
+    hashes are compared by bucket. Buckets with equal sums hold equal rows and are skipped;
+    only the rows of the others are grouped and counted. Grouping treats NULLs as equal.
     """
     cols = expected.columns
     both = expected.select(*cols, F.lit(1).alias("_e"), F.lit(0).alias("_a")).unionByName(
         actual.select(*cols, F.lit(0).alias("_e"), F.lit(1).alias("_a"))
     )
-    counted = both.groupBy(*cols).agg(F.sum("_e").alias("_e"), F.sum("_a").alias("_a")).filter(F.col("_e") != F.col("_a"))
-    return counted.select(
+    nulls = [F.isnull(c) for c in cols]
+    both = both.withColumn("_bucket", F.pmod(F.xxhash64(*cols, *nulls), F.lit(n_buckets)))
+    digest = F.xxhash64(F.lit("digest"), *cols, *nulls)
+    halves = (F.shiftrightunsigned(digest, 32), digest.bitwiseAND(F.lit(0xFFFFFFFF)))
+    sign = F.col("_e") - F.col("_a")
+    sums = both.groupBy("_bucket").agg(F.sum(sign).alias("n"), *(F.sum(sign * half).alias(f"half{i}") for i, half in enumerate(halves)))
+    unequal = F.broadcast(sums.where("n <> 0 or half0 <> 0 or half1 <> 0").select("_bucket"))
+    counted = both.join(unequal, "_bucket", "left_semi").groupBy(*cols).agg(F.sum("_e").alias("_e"), F.sum("_a").alias("_a"))
+    return counted.filter(F.col("_e") != F.col("_a")).select(
         F.when(F.col("_e") > F.col("_a"), F.lit("missing")).otherwise(F.lit("extra")).alias("side"),
         F.abs(F.col("_e") - F.col("_a")).cast("bigint").alias("copies"),
         *cols,

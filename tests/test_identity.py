@@ -56,6 +56,16 @@ def test_alias_chains_on_made_up_links(spark):
     assert got == {k: walk(links, k) for k in links}
 
 
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    links = {str(n): str(n + 1) for n in range(1, 1001)} | {"2000": "2001", "2001": "2002", "2002": "2000", "1999": "2001"}
+    rounds, store = [], identity.reliable_checkpoint
+    monkeypatch.setattr(identity, "reliable_checkpoint", lambda rows: rounds.append(1) or store(rows))
+    df = spark.createDataFrame(list(links.items()), "nam_nameid string, nam_alias_link string")
+    got = {r.nam_nameid: (r.root_id, r.hops) for r in identity.resolve_alias_chains(df).collect()}
+    assert got == {k: walk(links, k) for k in links}
+    assert len(rounds) <= 17
+
+
 def test_alias_chains_on_tables(spark, odd_dir):
     names = Tables(spark, odd_dir).name_records
     links = {r.nam_nameid: r.nam_alias_link for r in names.select("nam_nameid", "nam_alias_link").distinct().collect()}

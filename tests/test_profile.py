@@ -46,3 +46,13 @@ def test_sample_shares_sum_to_one(spark, medium_dir):
         assert abs(sum(r.frame_share for r in mine) - 1) < 1e-9
         assert abs(sum(r.sample_share for r in mine) - 1) < 1e-9
         assert all(r.sample_rows <= r.frame_rows for r in mine)
+
+
+def test_differing_copies_of_rows(spark):
+    rows = [("a", None), (None, "a"), ("a", None), ("b", "b"), (None, None), *[("c", str(n)) for n in range(50)]]
+    changed = [("a", None), (None, "a"), (None, "a"), ("b", "b"), ("b", "b"), *[("c", str(n)) for n in range(50)]]
+    one, other = (spark.createDataFrame(r, "x string, y string") for r in (rows, changed))
+    for n_buckets in (1, 4096):
+        found = {(r.side, r.copies, r.x, r.y) for r in ops.multiset_diff(one, other, n_buckets).collect()}
+        assert found == {("missing", 1, "a", None), ("extra", 1, None, "a"), ("extra", 1, "b", "b"), ("missing", 1, None, None)}
+    assert ops.multiset_diff(one, one).count() == 0
