@@ -4,10 +4,12 @@ A page is read as a flat row of text blocks. Each block is described by its own
 neighbours' word counts and link densities, and by the page parts that surround it. A
 decision tree, trained on a table of labelled blocks, tells content from everything else.
 
-Classes and ids are weak evidence, since layouts name their wrappers after sidebars and
-widgets too. A name counts by how much of the page's unlinked text it covers: a sidebar has
-little of it, a wrapper around the article nearly all. Headers hold either the site's name
-or a headline; what follows the header tells them apart.
+Classes and ids say what an element is. Comments, adverts and notices are no content however
+long they are, and so are sidebars and widgets that are plainly named so. Compound names are
+weaker evidence, since layouts name their wrappers after sidebars and widgets too. Such a name
+counts by how much of the page's unlinked text it covers: a sidebar has little of it, a
+wrapper around the article nearly all. Headers hold either the site's name or a headline; what
+follows the header tells them apart.
 """
 
 from __future__ import annotations
@@ -35,11 +37,17 @@ OPEN_ENDED = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
 OTHER_PARTS = frozenset("nav footer aside form dialog button menu".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 OTHER_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|comments?|replies|respond|disqus|nav\w*|menu|"
+    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|comment-?list|comments?|replies|respond|disqus|nav\w*|menu|"
     r"breadcrumbs?|header|masthead|footer|side-?bar|complementary|contentinfo|related|recommended|share|sharing|social|subscribe|newsletter|"
     r"login|signup|search|popup|modal|overlay|pagination|pager|widget)(?![a-z])",
     re.I,
 )
+#: Parts that are never content, whatever else the name says.
+FIRM_NAMES = re.compile(
+    r"(?<![a-z])(?:ads?|advert\w*|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent|gdpr|notices?|comment-?list|comments?|replies|respond|disqus)(?![a-z])", re.I
+)
+#: States of a page that themes put on its wrapper.
+STATES = re.compile(r"comments?[-_](?:\w+[-_])?(?:open|closed|enabled|disabled|on|off)\b", re.I)
 HEADER_NAMES = frozenset({"header", "masthead"})
 
 FEATURES = ("words", "link_density", "words_before", "density_before", "words_after", "density_after", "in_other_part", "in_article", "in_header", "name_cover")
@@ -151,7 +159,8 @@ def text_blocks(page: str | None) -> list[tuple[str, int, int, bool, bool, int,
             names = _other_names(tag, mark["attributes"])
             in_article = any(part[0] == "article" for part in parts)
             is_header = not in_article and (tag == "header" or not names.isdisjoint(HEADER_NAMES))
-            parts.append((tag, tag in OTHER_PARTS, position if is_header else 0, names - HEADER_NAMES))
+            other = tag in OTHER_PARTS or bool(names) and _is_other(mark["attributes"])
+            parts.append((tag, other, position if is_header else 0, names - HEADER_NAMES))
         elif any(tag == part[0] for part in parts):
             while parts.pop()[0] != tag:
                 pass
@@ -161,12 +170,24 @@ def text_blocks(page: str | None) -> list[tuple[str, int, int, bool, bool, int,
     return blocks
 
 
+def _names(attributes: str) -> str:
+    """An element's classes, id and role, without those that name what it has or lacks."""
+    names = " ".join("".join(found) for found in NAMES.findall(attributes))
+    return STATES.sub("", re.sub(r"\b(?:has|no|with|without)-[\w-]+", "", names))
+
+
+def _is_other(attributes: str) -> bool:
+    """Whether a name says for certain that the element is no content."""
+    names = _names(attributes)
+    plain = (OTHER_NAMES.fullmatch(name) for name in names.split() if name.lower() not in HEADER_NAMES)
+    return bool(FIRM_NAMES.search(names)) or any(plain)
+
+
 def _other_names(tag: str, attributes: str) -> frozenset[str]:
     """Words in an element's class, id and role that usually name something else than content."""
     if "=" not in attributes or tag == "main" or re.fullmatch("h[1-6]", tag):
         return frozenset()
-    names = " ".join("".join(found) for found in NAMES.findall(attributes))
-    names = re.sub(r"\b(?:has|no|with|without)-[\w-]+", "", names)
+    names = _names(attributes)
     return frozenset(name.lower() for name in OTHER_NAMES.findall(names)) if names else frozenset()
 
 

@@ -20,7 +20,11 @@ URL_RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-UNWANTED_HOSTS = "adult|bets|betting|casino|gambling|poker|porn|spam|xxx"
+#: Words of gambling, pornography and drug sales, in the languages of the pages.
+UNWANTED_WORDS = (
+    "apuestas|betting|blackjack|bonus|casinos?|cialis|escorts?|gambling|glücksspiel|jackpot|"
+    "nudes?|paris sportifs|poker|porno?|roulette|ruleta|sexe?|slots?|viagra|wetten|xxx"
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -87,14 +91,13 @@ def formatted_conversations(messages: DataFrame) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's URL judged by fixed rules, else by templates.
+    """Every page's URL judged by fixed rules, else by what the pages of its template say.
 
-    Pages that a rule covers are labelled by it, and hosts whose names speak of gambling,
-    pornography or spam are labelled bad.
+    Pages that a rule covers are labelled by it, all others by their own text.
     """
     by_rule = F.when(F.col("rule").isin([r for r, v in URL_RULES.items() if v == "block"]), True).when(F.col("rule").isNotNull(), False)
-    bad = F.when(F.col("host").rlike(rf"(^|[.-])({UNWANTED_HOSTS})($|[.-])"), True).otherwise(by_rule)
-    judged = urls.judge_urls(read(spark, folder, "pages").select("page_id", "url"), bad, URL_RULES)
+    pages = read(spark, folder, "pages").select("page_id", "url", urls.unwanted_page(F.col("html"), UNWANTED_WORDS).alias("unwanted"))
+    judged = urls.judge_urls(pages, F.coalesce(by_rule, F.col("unwanted")), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
 
 

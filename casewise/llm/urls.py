@@ -9,13 +9,13 @@ A template is rejected when its smoothed share of bad labelled pages is high.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewise.session import reliable_checkpoint
 
-DEPTH = 4
 MANY_VALUES = 20
 SIGNIFICANT = 1.96
 PRIOR_PAGES = 4
@@ -46,17 +46,42 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def page_words(html: Column) -> Column:
+    """The visible words of a page in lower case, one space apart."""
+    hidden = r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
+    return F.regexp_replace(F.lower(F.regexp_replace(F.coalesce(html, F.lit("")), hidden, " ")), r"[^\p{L}\p{N}]+", " ")
+
+
+def unwanted_page(html: Column, unwanted_words: str, least_words: int = 50, least_share: float = 0.02) -> Column:
+    """True for pages that keep speaking of unwanted things, false for other texts, null for short ones.
+
+    ``unwanted_words`` are alternatives of a regular expression, each a whole word.
+    """
+    words = page_words(html)
+    total = F.size(F.split(F.trim(words), " "))
+    unwanted = F.regexp_count(words, F.lit(rf"\b(?:{unwanted_words})\b"))
+    return F.when(total >= least_words, unwanted >= least_share * total)
+
+
 def _templates(branches: DataFrame) -> DataFrame:
-    """``branches`` (host, shape, ...) with a template: places with many values become ``*``."""
-    branches = branches.withColumn("template", F.lit(""))
-    for level in range(DEPTH):
-        part = F.coalesce(F.try_element_at("shape", F.lit(level + 1)), F.lit(""))
-        values = branches.groupBy("host", "template", part.alias("value")).agg(F.count("*").alias("n"))
-        many = values.groupBy("host", "template").agg((F.count("*") > MANY_VALUES).alias("many"))
-        step = F.when(part == "", "").otherwise(F.concat(F.lit("/"), F.when(F.col("many"), "*").otherwise(part)))
-        branches = branches.join(many, ["host", "template"]).withColumn("template", F.concat("template", step)).drop("many")
-        branches = reliable_checkpoint(branches)
-    return branches
+    """``branches`` (host, shape, ...) with a template: places with many values become ``*``.
+
+    Level by level, down to the full depth. A branch that shares its template so far with no
+    other one is done at once, so the rounds are as many as the parts that two paths share.
+    """
+    moving, done, level = branches.withColumn("template", F.lit("")), [], 0
+    while not moving.isEmpty():
+        part = F.try_element_at("_shape", F.lit(level + 1))
+        values = moving.groupBy("host", "template", part.alias("value")).agg(F.count("*").alias("n"))
+        about = values.groupBy("host", "template").agg((F.count("value") > MANY_VALUES).alias("many"), (F.sum("n") == 1).alias("alone"))
+        moving = moving.join(about, ["host", "template"])
+        rest = F.array_join(F.transform(F.slice("_shape", level + 1, F.greatest(F.size("_shape"), F.lit(1))), lambda s: F.concat(F.lit("/"), s)), "")
+        step = F.when(F.col("alone"), rest).otherwise(F.coalesce(F.concat(F.lit("/"), F.when(F.col("many"), "*").otherwise(part)), F.lit("")))
+        ends = F.col("alone") | (F.size("_shape") <= level + 1)
+        moved = reliable_checkpoint(moving.withColumns({"template": F.concat("template", step), "ends": ends}).drop("many", "alone"))
+        done.append(moved.where("ends").drop("ends"))
+        moving, level = moved.where("not ends").drop("ends"), level + 1
+    return reduce(DataFrame.unionByName, done, branches.withColumn("template", F.lit("")).limit(0))
 
 
 def judge_urls(pages: DataFrame, bad: Column, rules: dict[str, str], url_column: str = "url") -> DataFrame:
@@ -72,10 +97,9 @@ def judge_urls(pages: DataFrame, bad: Column, rules: dict[str, str], url_column:
     """
     pages = pages.withColumns({"host": url_host(F.col(url_column)), "path": url_path(F.col(url_column))})
     pages = pages.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
-    parts = F.filter(F.split(F.regexp_replace("path", "[0-9]+", "0"), "/"), lambda s: s != "")
-    shape = F.slice(parts, 1, DEPTH)
+    shape = F.filter(F.split(F.regexp_replace("path", "[0-9]+", "0"), "/"), lambda s: s != "")
     label = bad.cast("int")
-    branches = pages.groupBy("host", shape.alias("shape")).agg(F.count(label).alias("labelled"), F.coalesce(F.sum(label), F.lit(0)).alias("bad"))
+    branches = pages.groupBy("host", shape.alias("_shape")).agg(F.count(label).alias("labelled"), F.coalesce(F.sum(label), F.lit(0)).alias("bad"))
     branches = _templates(reliable_checkpoint(branches))
 
     templates = branches.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
@@ -92,8 +116,8 @@ def judge_urls(pages: DataFrame, bad: Column, rules: dict[str, str], url_column:
     share = (F.sum("bad").over(group) + PRIOR_PAGES * overall) / (F.sum("labelled").over(group) + PRIOR_PAGES)
     shares = templates.select("host", "template", share.alias("bad_share"))
 
-    judged = branches.select("host", "shape", "template").join(shares, ["host", "template"])
-    found = pages.drop("template", "bad_share").withColumn("shape", shape).join(judged, ["host", "shape"]).drop("shape")
+    judged = branches.select("host", "_shape", "template").join(shares, ["host", "template"])
+    found = pages.drop("template", "bad_share").withColumn("_shape", shape).join(judged, ["host", "_shape"]).drop("_shape")
     by_rule = F.create_map(*(F.lit(x) for item in rules.items() for x in item)) if rules else F.lit(None)
     verdict = F.when(F.col("rule").isNotNull(), by_rule[F.col("rule")] if rules else F.lit(None))
     return found.withColumn("verdict", F.coalesce(verdict, F.when(F.col("bad_share") >= REJECTED_SHARE, "block").otherwise("allow")))
