@@ -33,7 +33,7 @@ STEP = 1.0
 PRICE_RANGE = 0.02
 PRICE_POWER = 1.1
 KEPT_SHARE = 0.9
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 
 
 
@@ -188,7 +188,7 @@ class WordEncoder:
 
 @cache
 def word_encoder(path: str) -> WordEncoder:
-    """The encoder of this process, which later tasks use again with all it remembers."""
+    """The encoder of this process, which later tasks use again."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(path)
 
@@ -219,6 +219,7 @@ def token_pieces(
                 columns = [part.column(0).take(pa.array(document)), pa.array(piece, pa.int32()), pa.array(start, pa.int64())]
                 lengths = pa.array([len(x) // 4 for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([*columns, lengths, pa.array(ids, pa.binary())], names)
+        encoder.known.clear()
 
     chosen = docs.select(F.col(id_column).cast("long").alias(id_column), F.col(text_column).cast("string"))
     return chosen.mapInArrow(cut, f"`{id_column}` long, piece int, start long, length long, ids binary")
