@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,10 +165,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     """
     is_letter = is_letter_table()
 
-    @F.pandas_udf("lang_pred string, score double")
-    def of_batch(texts: pd.Series) -> pd.DataFrame:
-        found = [model.predict(ngram_shares(t, is_letter)) for t in texts]
-        return pd.DataFrame(found, columns=["lang_pred", "score"])
+    @F.arrow_udf("lang_pred string, score double")
+    def of_batch(texts: pa.Array) -> pa.Array:
+        found = (model.predict(ngram_shares(text.as_py(), is_letter)) for text in texts)
+        names, scores = zip(*found) if len(texts) else ((), ())
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     found = docs.withColumn("_found", of_batch(F.col(text_column).cast("string")))
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
