@@ -33,7 +33,7 @@ STEP = 1.0
 PRICE_RANGE = 0.02
 PRICE_POWER = 1.1
 KEPT_SHARE = 0.9
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 
 
 
