@@ -19,11 +19,12 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewise.session import reliable_checkpoint
@@ -33,8 +34,8 @@ STEP = 1.0
 PRICE_RANGE = 0.02
 PRICE_POWER = 1.1
 KEPT_SHARE = 0.9
-KNOWN_WORDS = 500_000
-
+KNOWN_WORDS = 300_000
+TEXTS_PER_BATCH = 1_000
 
 
 def _fill_table(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -141,11 +142,12 @@ class WordEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
+        self.met_again: set[str] = set()
 
     def _ids(self, words: list[str], between: str) -> list[np.ndarray]:
-        groups = (words[i : i + 500] for i in range(0, len(words), 500))
-        encoded = self.tokenizer.encode_batch_fast([between.join(group) for group in groups], add_special_tokens=False)
-        return [np.array(e.ids, "<u4") for e in encoded]
+        groups = [between.join(words[i : i + 500]) for i in range(0, len(words), 500)]
+        few_at_once = (groups[i : i + 10] for i in range(0, len(groups), 10))
+        return [np.array(e.ids, "<u4") for few in few_at_once for e in self.tokenizer.encode_batch_fast(few, add_special_tokens=False)]
 
     def _encode_words(self, words: list[str]) -> None:
         """Remember the ids of words of letters, which must each end with a token of its own kind."""
@@ -176,13 +178,21 @@ class WordEncoder:
         known = self.known
         known.update({w: known[plain[stem]] + (b"" if stem is w else known[w[-1]]) for w, stem in stems.items()})
 
+    def _forget(self, coming: int) -> None:
+        """Make room for new words: most words never recur, so those met only once go first."""
+        if len(self.known) + coming > KNOWN_WORDS:
+            kept = self.met_again if len(self.met_again) < KNOWN_WORDS // 2 else ()
+            self.known = {word: self.known[word] for word in kept}
+            self.met_again = set()
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers; none for a null text."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         words = set().union(*split)
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known.clear()
-        self._learn(words - self.known.keys())
+        self._forget(len(words))
+        new = words - self.known.keys()
+        self.met_again |= words - new
+        self._learn(new)
         return (b"".join(map(self.known.__getitem__, row)) for row in split)
 
 
@@ -219,12 +229,23 @@ def token_pieces(
                 columns = [part.column(0).take(pa.array(document)), pa.array(piece, pa.int32()), pa.array(start, pa.int64())]
                 lengths = pa.array([len(x) // 4 for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([*columns, lengths, pa.array(ids, pa.binary())], names)
-        encoder.known.clear()
 
     chosen = docs.select(F.col(id_column).cast("long").alias(id_column), F.col(text_column).cast("string"))
     return chosen.mapInArrow(cut, f"`{id_column}` long, piece int, start long, length long, ids binary")
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = TEXTS_PER_BATCH) -> Iterator[None]:
+    """Jobs that run inside hand Python at most ``rows`` rows at a time, to hold fewer texts in memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def pack(pieces: DataFrame, capacity: int = 2048, length_column: str = "length") -> DataFrame:
     """``pieces`` with the sequence each one joins and its offset there, gapless from 0.
 
@@ -236,7 +257,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_column: str = "length")
     """
     spread = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.monotonically_increasing_id() % spread
-    stored = reliable_checkpoint(pieces.withColumn("_size", F.col(length_column).cast("int")).withColumn("_part", salt))
+    with small_batches(pieces.sparkSession):
+        stored = reliable_checkpoint(pieces.withColumn("_size", F.col(length_column).cast("int")).withColumn("_part", salt))
     parts = stored.groupBy("_size", "_part").agg(F.count("*").alias("_count"))
     histogram = {r["_size"]: r["n"] for r in parts.groupBy("_size").agg(F.sum("_count").alias("n")).collect()}
     if any(size is None or not 0 < size <= capacity for size in histogram):
