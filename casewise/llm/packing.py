@@ -34,7 +34,7 @@ STEP = 1.0
 PRICE_RANGE = 0.02
 PRICE_POWER = 1.1
 KEPT_SHARE = 0.9
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 250_000
 TEXTS_PER_BATCH = 1_000
 
 
@@ -185,6 +185,10 @@ class WordEncoder:
             self.known = {word: self.known[word] for word in kept}
             self.met_again = set()
 
+    def forget_all(self) -> None:
+        """Leave no words behind in a process that waits for its next task."""
+        self.known, self.met_again = {}, set()
+
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers; none for a null text."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
@@ -220,6 +224,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end, size = word_encoder(tokenizer_path), np.uint32(end_id).tobytes(), 4 * capacity
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             for at in range(0, len(batch), 500):
                 part, rows = batch.slice(at, 500), []
                 for row, ids in enumerate(encoder.encode(part.column(1).to_pylist())):
@@ -229,6 +234,8 @@ def token_pieces(
                 columns = [part.column(0).take(pa.array(document)), pa.array(piece, pa.int32()), pa.array(start, pa.int64())]
                 lengths = pa.array([len(x) // 4 for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([*columns, lengths, pa.array(ids, pa.binary())], names)
+        encoder.forget_all()
+        pa.default_memory_pool().release_unused()
 
     chosen = docs.select(F.col(id_column).cast("long").alias(id_column), F.col(text_column).cast("string"))
     return chosen.mapInArrow(cut, f"`{id_column}` long, piece int, start long, length long, ids binary")
