@@ -61,6 +61,7 @@ class Block:
     """The texts of one block as one byte array, and the runs of strings that share a key."""
 
     def __init__(self, table: pa.Table, told: pa.Table, min_bytes: int):
+        pa.default_memory_pool().release_unused()
         text = pc.fill_null(table["text"].cast(pa.large_binary()), b"").combine_chunks()
         text = text.chunk(0) if isinstance(text, pa.ChunkedArray) else text
         offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
@@ -116,13 +117,13 @@ class Block:
         """(run, start, bytes) of the runs with these keys; those of crowded keys string by string."""
         runs = np.flatnonzero(among(self.keys, keys))
         apart = among(self.keys[runs], crowded).tolist()
-        whole = self.data.tobytes() if len(runs) else b""
+        whole = memoryview(self.data)
         extra = self.min_bytes - 1
         for run, start, count, split in zip(runs.tolist(), self.starts[runs].tolist(), self.counts[runs].tolist(), apart):
             if split:
-                yield from ((run, s, whole[s : s + extra + 1]) for s in range(start, start + count))
+                yield from ((run, s, bytes(whole[s : s + extra + 1])) for s in range(start, start + count))
             else:
-                yield run, start, whole[start : start + count + extra]
+                yield run, start, bytes(whole[start : start + count + extra])
 
 
 def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
