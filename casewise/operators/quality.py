@@ -169,20 +169,31 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
 )
 
 
+ROWS_PER_TASK = 1_000_000
+
+
 def orphan_records(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Reference values (raw text) with no parent row, and how many rows carry each."""
+    """Reference values (raw text) with no parent row, and how many rows carry each.
+
+    References and keys meet in one aggregation by parent table and value. It gets more tasks
+    as the tables grow, so that a task's memory doesn't grow.
+    """
     parts = []
-    for table, column, parent, key in REFERENCES:
-        refs = (
-            raw_tables[table]
-            .select(F.col(column).alias("value"))
-            .filter(F.col("value").isNotNull() & ~F.col("value").isin(*NULL_TOKENS))
-            .groupBy("value")
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
-        keys = raw_tables[parent].select(F.col(key).alias("value")).distinct()
-        parts.append(refs.join(keys, "value", "left_anti").select(F.lit(column).alias("column_name"), "value", "rows"))
-    return reduce(DataFrame.unionByName, parts)
+    for table, column, parent, _ in REFERENCES:
+        value = F.col(column)
+        refs = raw_tables[table].filter(value.isNotNull() & ~value.isin(*NULL_TOKENS))
+        parts.append(refs.select(F.lit(parent).alias("parent"), value.alias("value"), F.lit(column).alias("column_name")))
+    for parent, key in sorted({reference[2:] for reference in REFERENCES}):
+        keys = raw_tables[parent].filter(F.col(key).isNotNull())
+        parts.append(keys.select(F.lit(parent).alias("parent"), F.col(key).alias("value"), F.lit(None).cast("string").alias("column_name")))
+    rows = reduce(DataFrame.unionByName, parts)
+    n_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // ROWS_PER_TASK))
+    columns = [column for _, column, _, _ in REFERENCES]
+    values = rows.repartition(n_tasks, "parent", "value").groupBy("parent", "value").agg(
+        F.count_if(F.col("column_name").isNull()).alias("_keys"), *(F.count_if(F.col("column_name") == c).alias(c) for c in columns)
+    )
+    counts = F.array(*(F.struct(F.lit(c).alias("column_name"), "value", F.col(c).alias("rows")) for c in columns))
+    return values.where("_keys = 0").select(F.inline(F.filter(counts, lambda count: count["rows"] > 0)))
 
 
 def unmatched_trials(trials: DataFrame, cases: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from casewise.operators import exports, quality
 from casewise.plans import compare
 from casewise.plans import quality as jobs
 from casewise.plans import quality_sql
-from casewise.sources.tables import Tables
+from casewise.sources.tables import EXPORT_TABLES, Tables
 
 CHECKED = ["case_key_violations", "blank_junk_fields", "orphan_records", "unmatched_trials"]
 
@@ -135,3 +135,12 @@ def test_date_audit_counts_every_cell(spark, small_dir):
     rows = spark.table("invalid_dates").collect()
     assert len(rows) == sum(r.rows for r in out if r.format == "invalid")
     assert all(json.loads(r.row)[r.column_name] == r.value for r in rows)
+
+
+def test_orphans_get_more_tasks_as_tables_grow(spark, small_dir, monkeypatch):
+    raw = {name: Tables(spark, small_dir).raw(name) for name in EXPORT_TABLES}
+    want = sorted(quality.orphan_records(raw).collect())
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 500)
+    found = quality.orphan_records(raw)
+    assert found.rdd.getNumPartitions() > 8
+    assert sorted(found.collect()) == want and want
