@@ -3,29 +3,60 @@
 A line starts a record unless a quoted value is open at its start, that is, unless the quotes
 before it in its file are odd in number. Each task reads one byte range of a file and counts
 its quotes; the ranges' totals, a small table, tell every range whether it begins inside a
-value. Lines are then joined to records, also across ranges.
+value. The task that reads a range then joins its lines to records as they come. Only records
+that cross from one range into the next are put together afterwards, from one piece a range.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 RANGE = ["file", "range"]
+PIECES = pa.schema([
+    ("file_number", pa.int32()), ("range", pa.int64()), ("begins", pa.bool_()), ("ends", pa.bool_()),
+    ("is_header", pa.bool_()), ("record", pa.string()),
+])
 
 
 def csv_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """Lines with their file, the byte range they were read from, their place there and their quotes."""
+    """Lines in file order, with their file, the byte range they were read from and their quotes."""
     text = F.regexp_replace(F.decode(F.col("value").cast("binary"), encoding), r"\r\z", "")
     lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("range"),
-        F.monotonically_increasing_id().alias("place"),
-        text.alias("text"),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("range"), text.alias("text")
     )
     return lines.withColumn("quotes", F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit(""))))
 
 
+def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records, or their pieces at the edges of a range, from (file_number, range, inside, odd, text) in order.
+
+    ``inside`` tells whether the range begins within a quoted value, ``odd`` whether a line has
+    an odd number of quotes.
+    """
+    place, held, inside, begins, header = (0, 0), [], False, True, False
+    for batch in batches:
+        found = []
+        for number, start, from_inside, odd, text in zip(*(column.to_pylist() for column in batch.columns)):
+            if (number, start) != place:
+                if held:
+                    found.append((*place, begins, False, header, "\n".join(held)))
+                place, held, inside, begins, header = (number, start), [], from_inside, not from_inside, start == 0
+            held.append(text)
+            inside ^= odd
+            if not inside:
+                found.append((*place, begins, True, header, "\n".join(held)))
+                held, begins, header = [], True, False
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), PIECES)], schema=PIECES)
+    if held:
+        last = (*place, begins, False, header, "\n".join(held))
+        yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(last, PIECES)], schema=PIECES)
+
+
 def csv_records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     """(record, is_header) for every record: its lines, joined by plain line breaks.
 
@@ -33,24 +64,20 @@ def csv_records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     """
     lines = csv_lines(spark, path, encoding)
     earlier_ranges = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    in_range = Window.partitionBy(*RANGE).orderBy("place")
-    before = in_range.rowsBetween(Window.unboundedPreceding, -1)
-
-    odd = lines.groupBy(*RANGE).agg((F.sum("quotes") % 2).alias("odd"))
-    ahead = odd.select(*RANGE, F.coalesce(F.sum("odd").over(earlier_ranges), F.lit(0)).alias("ahead"))
-    starts = (F.coalesce(F.sum("quotes").over(before), F.lit(0)) + F.col("ahead")) % 2 == 0
-    placed = lines.join(ahead, RANGE).withColumn("start", F.when(starts, F.struct("range", "place")))
-
-    last = placed.groupBy(*RANGE).agg(F.max("start").alias("last"))
-    carried = last.select(*RANGE, F.max("last").over(earlier_ranges).alias("carried"))
-    upto = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    header = (F.col("range") == 0) & (F.row_number().over(in_range) == 1)
-    keyed = placed.select("*", F.max("start").over(upto).alias("own"), header.alias("is_header")).join(carried, RANGE)
-    keyed = keyed.withColumn("start", F.coalesce("own", "carried"))
-    parts = F.sort_array(F.collect_list(F.struct("range", "place", "text")))
-    records = keyed.groupBy("file", "start").agg(parts.alias("parts"), F.max("is_header").alias("is_header"))
-    record = F.array_join(F.transform("parts", lambda p: p["text"]), "\n")
-    return records.select(record.alias("record"), "is_header")
+    quotes = lines.groupBy(*RANGE).agg(F.sum("quotes").alias("quotes"))
+    inside = F.coalesce(F.sum("quotes").over(earlier_ranges), F.lit(0)) % 2 == 1
+    ranges = quotes.select(*RANGE, inside.alias("inside"), F.dense_rank().over(Window.orderBy("file")).alias("file_number"))
+    placed = lines.join(F.broadcast(ranges), RANGE)
+    pieces = placed.select("file_number", "range", "inside", (F.col("quotes") % 2 == 1).alias("odd"), "text").mapInArrow(
+        join_lines, "file_number int, range long, begins boolean, ends boolean, is_header boolean, record string"
+    )
+    whole = F.col("begins") & F.col("ends")
+    upto = Window.partitionBy("file_number").orderBy("range", "begins").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    crossing = pieces.where(~whole).withColumn("number", F.sum(F.col("begins").cast("int")).over(upto))
+    parts = F.sort_array(F.collect_list(F.struct("range", "record")))
+    joined = crossing.groupBy("file_number", "number").agg(parts.alias("parts"), F.max("is_header").alias("is_header"))
+    record = F.array_join(F.transform("parts", lambda part: part["record"]), "\n").alias("record")
+    return pieces.where(whole).select("record", "is_header").unionByName(joined.select(record, "is_header"))
 
 
 def read_quoted_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:

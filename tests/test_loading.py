@@ -6,6 +6,7 @@ import os
 import random
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +74,14 @@ def test_one_file_read_by_many_tasks_equals_one_task(spark, tmp_path):
         assert sorted(map(repr, found.collect())) == want and len(want) == 400
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_only_records_across_ranges_come_in_pieces():
+    # Made-up lines: two ranges of one file, the second of which begins inside a quoted value.
+    lines = [(1, 0, False, False, "id,x"), (1, 0, False, False, "1,a"), (1, 0, False, True, '2,"b'), (1, 90, True, False, "c"), (1, 90, True, True, 'd"'), (1, 90, True, False, "3,e")]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*part)], names=list("nribt")) for part in (lines[:4], lines[4:])]
+    found = [tuple(row.values()) for batch in quoted_csv.join_lines(iter(batches)) for row in batch.to_pylist()]
+    assert found == [
+        (1, 0, True, True, True, "id,x"), (1, 0, True, True, False, "1,a"), (1, 0, True, False, False, '2,"b'),
+        (1, 90, False, True, False, 'c\nd"'), (1, 90, True, True, False, "3,e"),
+    ]
