@@ -9,7 +9,6 @@ when rows arrive again, so a batch that is repeated after a stop changes nothing
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,22 +98,15 @@ def run_incremental_cohort(
     """Take in all rows that the streams have and store the eligible cases as ``table``.
 
     ``streams`` has case_files, dispositions and case_events, whose rows may arrive in any
-    order. A later run with the same ``root`` goes on where this one ended.
+    order. The cases that are there are taken in last, since rows of cases not yet known
+    need no judging. A later run with the same ``root`` goes on where this one ended.
     """
     spark = next(iter(streams.values())).sparkSession
-    state, one_at_a_time = CurrentCohort(spark, f"{root}/state", rules), threading.Lock()
-
-    def writer(name: str):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            with one_at_a_time:
-                state.add(name, batch)
-
-        return write
-
-    queries = [
-        rows.writeStream.option("checkpointLocation", f"{root}/_checkpoint_{name}").foreachBatch(writer(name)).trigger(availableNow=True).start()
-        for name, rows in streams.items()
-    ]
-    for query in queries:
+    state = CurrentCohort(spark, f"{root}/state", rules)
+    for name in sorted(streams, key=lambda name: name == "case_files"):
+        query = (
+            streams[name].writeStream.option("checkpointLocation", f"{root}/_checkpoint_{name}")
+            .foreachBatch(lambda batch, batch_id, name=name: state.add(name, batch) and None).trigger(availableNow=True).start()
+        )
         query.awaitTermination()
     return store_table(state.eligible.read().drop(OWNER), table)

@@ -133,3 +133,12 @@ def test_small_event_files_are_counted_together(spark, small_dir, tmp_path):
     spark.createDataFrame(late, Tables(spark, small_dir).case_events.schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/case_events.parquet")
     assert sorted(run().collect()) == sorted([*want, ("made up", 2, 0)])
     assert spark.read.parquet(state.ledger()[1][1]).count() == 2
+
+
+def test_small_files_of_the_cohort_are_judged_together(spark, small_dir, tmp_path):
+    tables = ("case_files", "dispositions", "case_events")
+    in_many_files(spark, small_dir, tmp_path, *tables)
+    streams = {name: ingest.table_stream(spark, str(tmp_path), name) for name in tables}
+    got = current_cohort.run_incremental_cohort(streams, f"{tmp_path}/run", table="survey_cases_files").collect()
+    assert sorted(got) == sorted(survey.cohort_cases(Tables(spark, small_dir)).collect())
+    assert spark.read.parquet(f"{tmp_path}/run/state/files/_ledger").count() == len(tables)
