@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from casewise.llm.bwt import least_by_substring
 from casewise.llm.rolling import MIX, among, mixed, over_windows
 
+BLOCK_BYTES = 10_000_000
 SCAN_BYTES = 1 << 18
 RUN_STRINGS = 78
 TRANSFORM_BYTES = 1 << 17
@@ -321,6 +322,12 @@ def _without_repeats(docs: pa.Table, told: pa.Table, min_bytes: int, as_text: bo
     )
 
 
+def block_count(texts: DataFrame) -> int:
+    """How many blocks keep the texts of one near ``BLOCK_BYTES``; at least one for each shuffle partition."""
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // BLOCK_BYTES))
+
+
 def remove_repeats(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -336,15 +343,15 @@ def remove_repeats(
     document with a smaller id. Strings are judged on the texts as given, never across
     documents; repeats within one document stay. Null texts count as empty. Rows with the
     same id never remove each other's text, and rows without an id count as the last ones.
-    Only the two named columns and those in ``keep`` are read. The number of blocks and buckets is the session's
-    ``spark.sql.shuffle.partitions``, so one of them must fit into a task's memory.
+    Only the two named columns and those in ``keep`` are read. The number of blocks and buckets grows with the
+    texts, so a task's memory doesn't; it handles its blocks one after the other.
 
     Returns (id_column, the columns in ``keep``, n_bytes, removed: array of start and length in bytes, kept). ``kept``
     is binary, or with ``as_text`` a string without characters that lost some of their bytes.
     """
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     carried = [F.col(name).alias(f"_kept{i}") for i, name in enumerate(keep)]
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"), *carried)
+    n = block_count(texts)
     texts = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
     blocks = texts.groupBy("block")
 

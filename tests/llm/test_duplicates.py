@@ -76,6 +76,17 @@ def test_repeated_bytes_are_removed(spark, size, crowded):
     assert {r.id for r in found} == {"a"}
 
 
+def test_blocks_grow_in_number_not_in_size(spark, monkeypatch):
+    random.seed(6)
+    passages = ["".join(random.choices("abcdefgh ", k=120)) for _ in range(30)]
+    texts = ["".join(random.choices(passages, k=4)) for _ in range(100)]
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 1000)
+    docs = documents(spark, texts)
+    assert repeats.block_count(docs) == 48
+    kept = {r.doc_id: (r.n_bytes, sum(s.length for s in r.removed), bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()}
+    assert kept == dict(enumerate(brute_force(texts, 50)))
+
+
 def test_many_wordings_around_one_passage_are_split_in_few_blocks():
     random.seed(5)
     letters = lambda n: "".join(random.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
