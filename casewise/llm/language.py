@@ -130,7 +130,7 @@ def learn_languages(
     for name in sorted(counts):
         wanted = wanted | ((F.col("lang") == name) & (part < sample_rows / len(counts) / max(counts[name], 1)))
     sample = rows.where(wanted).groupBy("lang", "key").agg(F.first("text").alias("text"))
-    sample = sample.select("lang", "key", sparse_shares("text").alias("found")).where("length(found.places) > 0").collect()
+    sample = [r for r in sample.select("lang", "key", sparse_shares("text").alias("found")).collect() if r["found"]["places"]]
     if not sample:
         return LanguageModel([], {}, [], np.zeros((FEATURES + 1, 0)))
     sample.sort(key=lambda r: (r["lang"], r["key"]))
@@ -162,6 +162,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
     Null texts and texts without a letter get ``und`` and 0, and so does everything when the
     model saw no labelled row. Adds (lang_pred, score); columns of these names are replaced.
+    Each text is judged once, also when later filters use both columns: the function counts
+    as non-deterministic, since Spark would otherwise call it again for a filter.
     """
     is_letter = is_letter_table()
 
@@ -171,5 +173,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
         names, scores = zip(*found) if len(texts) else ((), ())
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    found = docs.withColumn("_found", of_batch(F.col(text_column).cast("string")))
+    found = docs.withColumn("_found", of_batch.asNondeterministic()(F.col(text_column).cast("string")))
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")

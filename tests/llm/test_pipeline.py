@@ -36,6 +36,12 @@ def test_language_stage_drops_what_has_no_language(spark, texts):
     assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == 2
 
 
+def test_language_stage_judges_each_text_once(spark, texts, capsys):
+    corpus_pipeline.keep_known_languages(spark, documents(spark, texts), "").explain()
+    plan = capsys.readouterr().out
+    assert sum(line.lstrip(" :+-").startswith("ArrowEvalPython") for line in plan.splitlines()) == 1
+
+
 def test_near_duplicate_stage_keeps_one_of_each_group(spark, texts):
     docs = documents(spark, [*texts[:20], texts[3], texts[3], (None, None), ("", None)])
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs.union(docs.where("doc_id = 5")), "")
