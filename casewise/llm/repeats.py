@@ -21,7 +21,7 @@ string instead, to buckets chosen by the whole string.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ BLOCK_BYTES = 10_000_000
 SCAN_BYTES = 1 << 18
 RUN_STRINGS = 78
 TRANSFORM_BYTES = 1 << 17
+#: Runs held as Python objects at a time; the others of a block or bucket stay in arrays.
+RUNS_AT_ONCE = 50_000
 CROWDED = 1000
 LAST_ID = np.iinfo(np.int64).max
 
@@ -114,17 +116,18 @@ class Block:
         places = zip(self.starts[runs].tolist(), self.counts[runs].tolist())
         return np.fromiter((xxhash.xxh64_intdigest(whole[s : s + n + extra]) for s, n in places), np.uint64, len(runs))
 
-    def strings(self, keys: np.ndarray, crowded: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-        """(run, start, bytes) of the runs with these keys; those of crowded keys string by string."""
-        runs = np.flatnonzero(among(self.keys, keys))
-        apart = among(self.keys[runs], crowded).tolist()
-        whole = memoryview(self.data)
-        extra = self.min_bytes - 1
-        for run, start, count, split in zip(runs.tolist(), self.starts[runs].tolist(), self.counts[runs].tolist(), apart):
-            if split:
-                yield from ((run, s, bytes(whole[s : s + extra + 1])) for s in range(start, start + count))
-            else:
-                yield run, start, bytes(whole[start : start + count + extra])
+    def strings(self, keys: np.ndarray, crowded: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
+        """(key, document id, start, bytes) of the runs with these keys; those of crowded keys string by string."""
+        runs, whole, extra = np.flatnonzero(among(self.keys, keys)), memoryview(self.data), self.min_bytes - 1
+        for at in range(0, len(runs), RUNS_AT_ONCE):
+            part = runs[at : at + RUNS_AT_ONCE]
+            apart = among(self.keys[part], crowded)
+            columns = (x.tolist() for x in (self.keys[part], self.owners[part], self.starts[part], self.counts[part], apart))
+            for key, owner, start, count, split in zip(*columns):
+                if split:
+                    yield from ((key, owner, s, bytes(whole[s : s + extra + 1])) for s in range(start, start + count))
+                else:
+                    yield key, owner, start, bytes(whole[start : start + count + extra])
 
 
 def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
@@ -201,12 +204,18 @@ def _send_runs(docs: pa.Table, shared: pa.Table, min_bytes: int, n_buckets: int)
     """Step 2: each wording behind a shared key, with the least and greatest id in the block."""
     if not len(docs) or not len(shared):
         return _rows(RUNS_SCHEMA, [])
-    block, found = Block(docs, shared, min_bytes), {}
+    block, number = Block(docs, shared, min_bytes), docs["block"][0].as_py()
     keys, crowded = (np.unique(_joined(shared, c, np.uint64)) for c in ("keys", "crowded"))
-    owners, run_keys, split = block.owners.tolist(), block.keys.tolist(), set(crowded.tolist())
-    for run, _, string in block.strings(keys, crowded):
-        seen, owner = found.get((run_keys[run], string)), owners[run]
-        found[run_keys[run], string] = (min(seen[0], owner), max(seen[1], owner)) if seen else (owner, owner)
+    parts = np.array_split(keys, 1 + len(block.keys) // (2 * RUNS_AT_ONCE))
+    return _rows(RUNS_SCHEMA, [row for part in parts for row in _runs_to_send(block, number, part, crowded, n_buckets)])
+
+
+def _runs_to_send(block: Block, number: int, keys: np.ndarray, crowded: np.ndarray, n_buckets: int) -> list[tuple]:
+    """The rows of one block, by bucket, for some of its shared keys."""
+    found, split = {}, set(crowded.tolist())
+    for key, owner, _, string in block.strings(keys, crowded):
+        seen = found.get((key, string))
+        found[key, string] = (min(seen[0], owner), max(seen[1], owner)) if seen else (owner, owner)
     to = np.array([xxhash.xxh64_intdigest(s) if k in split else k for k, s in found], np.uint64)
     buckets, sent = _bucket(to, n_buckets), list(found.items())
     order = np.argsort(buckets, kind="stable")
@@ -216,25 +225,34 @@ def _send_runs(docs: pa.Table, shared: pa.Table, min_bytes: int, n_buckets: int)
         strings, owned = [s for (_, s), _ in items], np.array([o for _, o in items], np.int64)
         packed = (np.array([k for (k, _), _ in items], np.uint64), np.fromiter(map(len, strings), np.int32), owned[:, 0], owned[:, 1])
         key_bytes, lengths, least, greatest = (x.tobytes() for x in packed)
-        rows.append((int(buckets[part[0]]), docs["block"][0].as_py(), key_bytes, b"".join(strings), lengths, least, greatest))
-    return _rows(RUNS_SCHEMA, rows)
+        rows.append((int(buckets[part[0]]), number, key_bytes, b"".join(strings), lengths, least, greatest))
+    return rows
 
 
 def _first_documents(table: pa.Table, min_bytes: int) -> pa.Table:
     """Step 3: the smallest id that holds each string, told to blocks with a greater one."""
+    received = table.to_pylist()
+    n_parts = 1 + sum(len(row["keys"]) // 8 for row in received) // RUNS_AT_ONCE
+    return _rows(FIRST_SCHEMA, [row for part in range(n_parts) for row in _first_of_part(received, part, n_parts, min_bytes)])
+
+
+def _first_of_part(received: list[dict], part: int, n_parts: int, min_bytes: int) -> list[tuple]:
+    """What one bucket tells the blocks about the keys of one part; strings of different keys are never equal."""
     sent, wordings = [], {}
-    for row in table.to_pylist():
-        keys, lengths = np.frombuffer(row["keys"], np.uint64).tolist(), np.frombuffer(row["lengths"], np.int32)
-        least, greatest = (np.frombuffer(row[c], np.int64).tolist() for c in ("least", "greatest"))
-        ends = np.cumsum(lengths)
-        strings = [row["strings"][a:b] for a, b in zip((ends - lengths).tolist(), ends.tolist())]
+    for row in received:
+        keys, lengths = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["lengths"], np.int32)
+        chosen = np.flatnonzero((keys >> np.uint64(1)) % np.uint64(n_parts) == part)
+        ends = np.cumsum(lengths, dtype=np.int64)
+        places = zip((ends - lengths)[chosen].tolist(), ends[chosen].tolist())
+        keys, strings = keys[chosen].tolist(), [row["strings"][a:b] for a, b in places]
+        least, greatest = (np.frombuffer(row[c], np.int64)[chosen].tolist() for c in ("least", "greatest"))
         sent.append((row["block"], keys, strings, greatest))
         for key, string, owner in zip(keys, strings, least):
             by_string = wordings.setdefault(key, {})
             by_string[string] = min(owner, by_string.get(string, LAST_ID))
     first, waiting, size = {}, [], 0
     for key, by_string in wordings.items():
-        if len(by_string) == 1:
+        if len(by_string) == 1 or all(len(string) == min_bytes for string in by_string):
             first.update(by_string)
             continue
         waiting += by_string.items()
@@ -256,7 +274,7 @@ def _first_documents(table: pa.Table, min_bytes: int) -> pa.Table:
                 np.fromiter(chain.from_iterable(holders), np.int64),
             )
             rows.append((block, *(x.tobytes() for x in packed)))
-    return _rows(FIRST_SCHEMA, rows)
+    return rows
 
 
 def _least(holders: int | list[int]) -> int:
@@ -273,23 +291,23 @@ def _resolved(wordings: list[tuple[bytes, int]], min_bytes: int) -> dict[bytes,
 
 
 def _repeated_starts(block: Block, told: pa.Table) -> np.ndarray:
-    """Starts of the strings in the block that a document with a smaller id holds, in order."""
+    """For every byte of the block, whether a string starts there that a document with a smaller id holds."""
     digests, counts = _joined(told, "digests", np.uint64), _joined(told, "counts", np.int32)
-    first, begins = _joined(told, "first", np.int64), np.cumsum(counts) - counts
-    number = {digest: n for n, digest in enumerate(digests.tolist())}
-    found = []
+    first, begins = _joined(told, "first", np.int64), np.cumsum(counts, dtype=np.int64) - counts
+    order = np.argsort(digests)
+    digests, repeated = digests[order], np.zeros(len(block.data), bool)
     for column in ("keys", "split"):
         chosen = np.unique(_joined(told, column, np.uint64))
-        for run, start, string in block.strings(chosen, chosen if column == "split" else chosen[:0]):
-            entry = number.get(xxhash.xxh64_intdigest(string))
-            if entry is not None:
-                found.append((run, start, len(string) - block.min_bytes + 1, entry))
-    if not found:
-        return np.zeros(0, np.int64)
-    runs, starts, lengths, entries = np.array(found, np.int64).T
-    nth = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    holders = first[np.repeat(begins[entries], lengths) + nth * np.repeat(counts[entries] > 1, lengths)]
-    return np.unique((np.repeat(starts, lengths) + nth)[holders < np.repeat(block.owners[runs], lengths)])
+        strings = block.strings(chosen, chosen if column == "split" else chosen[:0])
+        while some := [(xxhash.xxh64_intdigest(s), owner, start, len(s)) for _, owner, start, s in islice(strings, RUNS_AT_ONCE)]:
+            digest, owners, starts, lengths = (np.array(x, kind) for x, kind in zip(zip(*some), (np.uint64, np.int64, np.int64, np.int64)))
+            known = among(digest, digests)
+            owners, starts, lengths = owners[known], starts[known], lengths[known] - block.min_bytes + 1
+            entries = order[np.searchsorted(digests, digest[known])]
+            nth = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            holders = first[np.repeat(begins[entries], lengths) + nth * np.repeat(counts[entries] > 1, lengths)]
+            repeated[(np.repeat(starts, lengths) + nth)[holders < np.repeat(owners, lengths)]] = True
+    return repeated
 
 
 def _without_repeats(docs: pa.Table, told: pa.Table, min_bytes: int, as_text: bool) -> pa.Table:
@@ -298,10 +316,9 @@ def _without_repeats(docs: pa.Table, told: pa.Table, min_bytes: int, as_text: bo
         return pa.table({})
     block = Block(docs, told, min_bytes)
     repeated = _repeated_starts(block, told)
-    edge_of = np.searchsorted(repeated, np.append(block.begins, block.ends[-1:])).tolist()
     whole, spans, kept = memoryview(block.data), [], []
     for document, (begin, end) in enumerate(zip(block.begins.tolist(), block.ends.tolist())):
-        starts, removed = repeated[edge_of[document] : edge_of[document + 1]], []
+        starts, removed = np.flatnonzero(repeated[begin:end]) + begin, []
         if len(starts):
             cuts = np.flatnonzero(np.diff(starts) > min_bytes)
             removed = list(zip(starts[np.append(0, cuts + 1)].tolist(), (starts[np.append(cuts, -1)] + min_bytes).tolist()))

@@ -87,6 +87,22 @@ def test_blocks_grow_in_number_not_in_size(spark, monkeypatch):
     assert kept == dict(enumerate(brute_force(texts, 50)))
 
 
+def test_blocks_and_buckets_are_handled_in_parts(spark, monkeypatch):
+    """Texts made up of shared passages in one block, with room for few runs at a time."""
+    random.seed(8)
+    passages = ["".join(random.choices("abcdefgh ", k=90)) for _ in range(20)]
+    texts = ["".join(random.choices(passages, k=3)) for _ in range(60)]
+    monkeypatch.setattr(repeats, "RUNS_AT_ONCE", 40)
+    told = pa.table({"copies": pa.array([], pa.binary())})
+    docs = pa.table({"id": [*range(60)], "text": texts, "block": [0] * 60})
+    shared = repeats._shared_keys(repeats._name_keys(docs, told, 50, 1), 1000).append_column("copies", pa.array([b""]))
+    runs = repeats._send_runs(docs, shared, 50, 1)
+    first = repeats._first_documents(runs, 50)
+    assert len(runs) > 5 and len(first) > 5
+    kept = repeats._without_repeats(docs, first.append_column("copies", pa.array([b""] * len(first))), 50, False).to_pylist()
+    assert [(r["n_bytes"], sum(s["length"] for s in r["removed"]), r["kept"]) for r in kept] == [*brute_force(texts, 50)]
+
+
 def test_many_wordings_around_one_passage_are_split_in_few_blocks():
     random.seed(5)
     letters = lambda n: "".join(random.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
