@@ -17,6 +17,7 @@ Spark then numbers the pieces of each length and looks up the place of each numb
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,6 +25,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ PRICE_POWER = 1.1
 KEPT_SHARE = 0.9
 KNOWN_WORDS = 250_000
 TEXTS_PER_BATCH = 1_000
+#: A full stop or comma that closes a word, after a letter that no normalization changes into anything else.
+CLOSING_POINT = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,])([ \n]|$)"
+#: Small letters that most normalizers leave as they are.
+SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+OF_SMALL_LETTERS = re.compile(f"[{SMALL_LETTERS}]+")
 
 
 def _fill_table(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -123,7 +130,9 @@ class WordEncoder:
     """Token ids of texts, put together from the remembered ids of their words.
 
     Words are what plain spaces and line breaks separate, which gives the ids of the whole
-    text for tokenizers that drop white space. New words are encoded many at a time. Where
+    text for tokenizers that drop white space. A full stop or comma after a letter is a word
+    of its own. The different words of many texts are looked up once, and array operations
+    put their ids in the order of the texts. New words are encoded many at a time. Where
     tokens tell the end of a word, words of letters alone are told apart by that; others get
     a mark between them that no word can contain.
     """
@@ -134,6 +143,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.for_small_letters = self._without_normalizer()
         self.tokenizer.add_special_tokens([self.mark])
         self.mark_id = self.tokenizer.token_to_id(self.mark)
         self.ignores_case = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
@@ -144,16 +154,27 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
         self.met_again: set[str] = set()
 
-    def _ids(self, words: list[str], between: str) -> list[np.ndarray]:
+    def _without_normalizer(self):
+        """A faster tokenizer for words of small letters, if normalization leaves every two of these alone."""
+        whole, added = self.tokenizer, self.tokenizer.get_added_tokens_decoder().values()
+        pairs = " ".join(a + b for a in SMALL_LETTERS for b in SMALL_LETTERS)
+        if whole.normalizer and whole.normalizer.normalize_str(pairs) != pairs or any(token.content.isalpha() for token in added):
+            return whole
+        faster = type(whole)(whole.model)
+        if whole.pre_tokenizer:
+            faster.pre_tokenizer = whole.pre_tokenizer
+        return faster
+
+    def _ids(self, words: list[str], between: str, tokenizer=None) -> list[np.ndarray]:
         groups = [between.join(words[i : i + 500]) for i in range(0, len(words), 500)]
         few_at_once = (groups[i : i + 10] for i in range(0, len(groups), 10))
-        return [np.array(e.ids, "<u4") for few in few_at_once for e in self.tokenizer.encode_batch_fast(few, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4") for few in few_at_once for e in (tokenizer or self.tokenizer).encode_batch_fast(few, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> None:
+    def _encode_words(self, words: list[str], tokenizer=None) -> None:
         """Remember the ids of words of letters, which must each end with a token of its own kind."""
         if not words:
             return
-        ids = np.concatenate(self._ids(words, " "))
+        ids = np.concatenate(self._ids(words, " ", tokenizer))
         ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
         if len(ends) != len(words):
             return self._encode_marked(words)
@@ -168,15 +189,13 @@ class WordEncoder:
             self.known.update(zip(words[500 * at : 500 * (at + 1)], (packed[a:b] for a, b in spans)))
 
     def _learn(self, words: set[str]) -> None:
-        """Remember new words; a full stop or comma after a letter is a token of its own."""
-        stems = {w: (w[:-1] if w[-1:] in (".", ",") and w[-2:-1].lower()[-1:].isalpha() else w) for w in words}
-        plain = {stem: stem.lower() if self.ignores_case and stem.isascii() else stem for stem in stems.values()}
-        new = {*plain.values(), ".", ","} - self.known.keys()
-        of_letters = [word for word in new if word.isalpha() and word.lower().isalpha()]
+        """Remember new words."""
+        small = [*filter(OF_SMALL_LETTERS.fullmatch, words)]
+        others = words.difference(small)
+        of_letters = [word for word in others if word.isalpha() and word.lower().isalpha()]
+        self._encode_words(small, self.for_small_letters)
         self._encode_words(of_letters)
-        self._encode_marked([*new.difference(of_letters)])
-        known = self.known
-        known.update({w: known[plain[stem]] + (b"" if stem is w else known[w[-1]]) for w, stem in stems.items()})
+        self._encode_marked([*others.difference(of_letters)])
 
     def _forget(self, coming: int) -> None:
         """Make room for new words: most words never recur, so those met only once go first."""
@@ -185,19 +204,37 @@ class WordEncoder:
             self.known = {word: self.known[word] for word in kept}
             self.met_again = set()
 
-    def forget_all(self) -> None:
-        """Leave no words behind in a process that waits for its next task."""
-        self.known, self.met_again = {}, set()
+    def forget_rare(self) -> None:
+        """Leave only words that recur behind in a process that waits for its next task."""
+        self._forget(KNOWN_WORDS)
+
+    def _split(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The different words of the texts, the number of each word in turn, and where the words of each text begin."""
+        column = pc.fill_null(pa.array(texts, pa.large_string()), "")
+        column = pc.replace_substring(pc.replace_substring_regex(column, CLOSING_POINT, r"\1 \2\3"), "\n", " ")
+        split = pc.split_pattern(column, " ")
+        as_written = split.flatten().dictionary_encode()
+        words = as_written.dictionary
+        if self.ignores_case:
+            words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
+        different = words.dictionary_encode()
+        return different.dictionary.to_numpy(zero_copy_only=False).tolist(), different.indices.to_numpy()[as_written.indices.to_numpy()], split.offsets.to_numpy()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit numbers; none for a null text."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        words = set().union(*split)
+        words, numbers, begins = self._split(texts)
         self._forget(len(words))
-        new = words - self.known.keys()
-        self.met_again |= words - new
+        new = set(words) - self.known.keys()
+        self.met_again.update(word for word in words if word not in new)
         self._learn(new)
-        return (b"".join(map(self.known.__getitem__, row)) for row in split)
+        packed = [*map(self.known.__getitem__, words)]
+        ids, lengths = np.frombuffer(b"".join(packed), "<u4"), np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        shifts = np.cumsum(lengths) - lengths
+        for begin, end in zip(begins[:-1].tolist(), begins[1:].tolist()):
+            row = numbers[begin:end]
+            counts = lengths[row]
+            before = np.cumsum(counts) - counts
+            yield ids[np.repeat(shifts[row] - before, counts) + np.arange(counts.sum())].tobytes()
 
 
 @cache
@@ -225,8 +262,8 @@ def token_pieces(
         encoder, end, size = word_encoder(tokenizer_path), np.uint32(end_id).tobytes(), 4 * capacity
         for batch in batches:
             pa.default_memory_pool().release_unused()
-            for at in range(0, len(batch), 500):
-                part, rows = batch.slice(at, 500), []
+            for at in range(0, len(batch), TEXTS_PER_BATCH):
+                part, rows = batch.slice(at, TEXTS_PER_BATCH), []
                 for row, ids in enumerate(encoder.encode(part.column(1).to_pylist())):
                     ids += end
                     rows += ((row, p, p * capacity, ids[s : s + size]) for p, s in enumerate(range(0, len(ids), size)))
@@ -234,7 +271,7 @@ def token_pieces(
                 columns = [part.column(0).take(pa.array(document)), pa.array(piece, pa.int32()), pa.array(start, pa.int64())]
                 lengths = pa.array([len(x) // 4 for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([*columns, lengths, pa.array(ids, pa.binary())], names)
-        encoder.forget_all()
+        encoder.forget_rare()
         pa.default_memory_pool().release_unused()
 
     chosen = docs.select(F.col(id_column).cast("long").alias(id_column), F.col(text_column).cast("string"))
