@@ -13,7 +13,6 @@ taken from the same documents' distances times that root.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -63,7 +62,7 @@ def _repeated_words(keys: Column) -> Column:
 
 
 def text_counts(docs: DataFrame, id_column: str, text_column: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Per document: the counts behind all rules and both histograms, as long columns."""
+    """Per document: the counts behind all rules as long columns, and both histograms as arrays of counts."""
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     split = docs.select(F.col(id_column), *keep, text.alias("text"), words_of(F.col(text_column).cast("string")).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - WINDOW_WORDS + 1, F.lit(1)))
@@ -89,29 +88,34 @@ def text_counts(docs: DataFrame, id_column: str, text_column: str, keep: Sequenc
     numbers = {
         **{name: F.col(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines")},
         "n_repeat_words": F.when(F.col("keys").isNull(), 0).otherwise(let(F.col("keys"), _repeated_words)),
-        **{f"char_{name}": F.col(name) for name in CHARACTER_CLASSES},
-        "char_space": F.col("chars") - F.col("word_chars"),
-        "char_other": F.col("word_chars") - sum((F.col(name) for name in CHARACTER_CLASSES), F.lit(0)),
-        **{f"word_{word}": F.size("common") - F.size(F.array_remove("common", word)) for word in WORDS},
-        "word_rare": F.col("n_words") - F.size("common"),
     }
-    return counted.select(id_column, *keep, *(column.cast("long").alias(name) for name, column in numbers.items()))
-
-
-def _shares(names: list[str]) -> list[Column]:
-    total = sum((F.col(f"`{name}`") for name in names), F.lit(0))
-    return [F.coalesce(F.try_divide(F.col(f"`{name}`"), total), F.lit(0.0)) for name in names]
+    classes = [F.col(name) for name in CHARACTER_CLASSES]
+    spaces, others = F.col("chars") - F.col("word_chars"), F.col("word_chars") - sum(classes, F.lit(0))
+    common = F.transform(F.lit(WORDS), lambda word: F.size("common") - F.size(F.array_remove("common", word)))
+    histograms = {
+        "characters": F.array(*classes, spaces, others),
+        "words": F.concat(common, F.array(F.col("n_words") - F.size("common"))),
+    }
+    return counted.select(
+        id_column,
+        *keep,
+        *(column.cast("long").alias(name) for name, column in numbers.items()),
+        *(column.cast("array<long>").alias(name) for name, column in histograms.items()),
+    )
 
 
-def jensen_shannon(shares: list[Column], reference: list[float]) -> Column:
-    """The distance of two distributions, from 0 for equal ones to 1 for disjoint ones."""
+def _shares(counts: Column) -> Column:
+    """A histogram's counts as shares of their total; all 0 if that is 0."""
+    total = F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
+    share = lambda count, total: F.coalesce(F.try_divide(count, total), F.lit(0.0))
+    return let(total, lambda total: F.transform(counts, lambda count: share(count, total)))
 
-    def term(p: Column, q: float) -> Column:
-        middle = (p + q) / 2
-        own = F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0)
-        return own + (q * (math.log2(q) - F.log2(middle)) if q > 0 else F.lit(0.0))
 
-    return F.sqrt(F.greatest(sum((term(p, q) for p, q in zip(shares, reference)), F.lit(0.0)) / 2, F.lit(0.0)))
+def jensen_shannon(shares: Column, reference: Column) -> Column:
+    """The distance of two distributions, given as arrays, from 0 for equal ones to 1 for disjoint ones."""
+    part = lambda share, middle: F.when(share > 0, share * F.log2(share / middle)).otherwise(0.0)
+    terms = F.zip_with(shares, reference, lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2))
+    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / 2, F.lit(0.0)))
 
 
 def _upper_limit(quartiles: Sequence[float]) -> float:
@@ -122,9 +126,9 @@ def _upper_limit(quartiles: Sequence[float]) -> float:
 
 def _near_words(measured: DataFrame, languages: list[str]) -> Column:
     """Whether the words lie within the limit of some language; ``word_distances`` follows ``languages``."""
-    own = F.coalesce(*(F.when(F.col("_language") == name, F.col("word_distances")[n]) for n, name in enumerate(languages)))
+    own = F.get("word_distances", (F.array_position(F.lit(languages), F.col("_language")) - 1).cast("int"))
     quartiles = lambda distance: F.percentile_approx(distance, [0.25, 0.5, 0.75])
-    spread = measured.where(~F.col("base_failed") & own.isNotNull()).groupBy("_language")
+    spread = measured.where(~F.col("base_failed") & F.col("_language").isin(languages)).groupBy("_language")
     spread = spread.agg(F.count("*").alias("n"), quartiles(own).alias("plain"), quartiles(own * F.sqrt("n_words")).alias("scaled")).collect()
     limits = {r["_language"]: (_upper_limit(r["plain"]), _upper_limit(r["scaled"])) for r in spread if r["n"] >= LEAST_LABELLED}
     if not limits:
@@ -156,16 +160,18 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     counts = reliable_checkpoint(counts.withColumn("base_failed", failed))
 
-    groups = {"character_distance": "char_", "word_distance": "word_"}
-    bins = {distance: [c for c in counts.columns if c.startswith(prefix) and c != "word_chars"] for distance, prefix in groups.items()}
+    groups = {"character_distance": ("characters", len(CHARACTER_CLASSES) + 2), "word_distance": ("words", len(WORDS) + 1)}
     labelled = counts.where(F.col("_language").isin(list(COMMON_WORDS)) & ~F.col("base_failed"))
-    means = [F.avg(share).alias(name) for names in bins.values() for name, share in zip(names, _shares(names))]
+    labelled = labelled.select("_language", *(_shares(F.col(name)).alias(name) for name, _ in groups.values()))
+    means = [F.array(*(F.avg(F.col(name)[n]) for n in range(size))).alias(name) for name, size in groups.values()]
     references = labelled.groupBy("_language").agg(*means).collect()
-    distances = {
-        f"{distance}s": F.array(*(jensen_shannon(_shares(names), [r[n] for n in names]) for r in references)) if references else F.array(F.lit(0.0))
-        for distance, names in bins.items()
-    }
-    measured = counts.withColumns(distances)
+
+    def distances(name: str) -> Column:
+        """From each reference; the references are one array, so the plan stays small."""
+        all_means = F.lit([r[name] for r in references])
+        return let(_shares(F.col(name)), lambda shares: F.transform(all_means, lambda mean: jensen_shannon(shares, mean)))
+
+    measured = counts.withColumns({f"{distance}s": distances(name) if references else F.array(F.lit(0.0)) for distance, (name, _) in groups.items()})
     near = F.col("character_distance") <= MAX_CHARACTER_DISTANCE
     if references:
         near &= _near_words(measured, [r["_language"] for r in references])
