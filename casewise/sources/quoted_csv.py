@@ -65,19 +65,29 @@ def csv_records(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     lines = csv_lines(spark, path, encoding)
     earlier_ranges = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     quotes = lines.groupBy(*RANGE).agg(F.sum("quotes").alias("quotes"))
-    inside = F.coalesce(F.sum("quotes").over(earlier_ranges), F.lit(0)) % 2 == 1
-    ranges = quotes.select(*RANGE, inside.alias("inside"), F.dense_rank().over(Window.orderBy("file")).alias("file_number"))
-    placed = lines.join(F.broadcast(ranges), RANGE)
-    pieces = placed.select("file_number", "range", "inside", (F.col("quotes") % 2 == 1).alias("odd"), "text").mapInArrow(
-        join_lines, "file_number int, range long, begins boolean, ends boolean, is_header boolean, record string"
+    before = F.coalesce(F.sum("quotes").over(earlier_ranges), F.lit(0))
+    ranges = quotes.select(
+        *RANGE,
+        (before % 2 == 1).alias("inside"),
+        ((before + F.col("quotes")) % 2 == 1).alias("stays_open"),
+        F.dense_rank().over(Window.orderBy("file")).alias("file_number"),
     )
+
+    def pieces_of(chosen: DataFrame) -> DataFrame:
+        placed = lines.join(F.broadcast(chosen), RANGE)
+        return placed.select("file_number", "range", "inside", (F.col("quotes") % 2 == 1).alias("odd"), "text").mapInArrow(
+            join_lines, "file_number int, range long, begins boolean, ends boolean, is_header boolean, record string"
+        )
+
     whole = F.col("begins") & F.col("ends")
     upto = Window.partitionBy("file_number").orderBy("range", "begins").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    crossing = pieces.where(~whole).withColumn("number", F.sum(F.col("begins").cast("int")).over(upto))
+    # Only ranges that begin or end within a value hold pieces. Where there are none, the lines are not read again.
+    at_edges = pieces_of(ranges.where("inside or stays_open")).where(~whole)
+    crossing = at_edges.withColumn("number", F.sum(F.col("begins").cast("int")).over(upto))
     parts = F.sort_array(F.collect_list(F.struct("range", "record")))
     joined = crossing.groupBy("file_number", "number").agg(parts.alias("parts"), F.max("is_header").alias("is_header"))
     record = F.array_join(F.transform("parts", lambda part: part["record"]), "\n").alias("record")
-    return pieces.where(whole).select("record", "is_header").unionByName(joined.select(record, "is_header"))
+    return pieces_of(ranges).where(whole).select("record", "is_header").unionByName(joined.select(record, "is_header"))
 
 
 def read_quoted_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:

@@ -76,6 +76,27 @@ def test_one_file_read_by_many_tasks_equals_one_task(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
+def test_lines_are_joined_again_only_for_values_across_ranges(spark, tmp_path, monkeypatch):
+    # Made-up rows: many byte ranges, none of which begins or ends within a quoted value.
+    (tmp_path / "plain.csv").write_text("".join(f'"{n}","x"\n' for n in ["id", *range(900)]))
+    seen, join_lines = spark.sparkContext.accumulator(0), quoted_csv.join_lines
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(quoted_csv, "join_lines", lambda batches: join_lines(counted(batches)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+        found = quoted_csv.read_quoted_csv(spark, str(tmp_path / "plain.csv"))
+        assert sorted(int(row[0]) for row in found.collect()) == list(range(900))
+        assert seen.value == 901
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
 def test_only_records_across_ranges_come_in_pieces():
     # Made-up lines: two ranges of one file, the second of which begins inside a quoted value.
     lines = [(1, 0, False, False, "id,x"), (1, 0, False, False, "1,a"), (1, 0, False, True, '2,"b'), (1, 90, True, False, "c"), (1, 90, True, True, 'd"'), (1, 90, True, False, "3,e")]
