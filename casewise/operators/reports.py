rolling_eligibility_snapshots: select only cases of the reported months, and once

Symptom: The monthly snapshots shuffled 571 MB for 80 MB of tables, and read 845 MB of shuffled rows.
Evidence: Whole case rows of all years went through the joins with outcomes, attorneys and persons, although the report covers 17 months of closing dates. Two copies of that selection ran, for case counts and for people, and each wrote 115 MB to drop repeated rows and 107 MB for the joins.
Fix: Cases closed outside every window are dropped by a date filter that reaches the scan of the case table. The exclusion rules still read the whole history. The three needed columns of the eligible cases are then written to the checkpoint folder once, as the sampling frame does, and all counts read them there. Months without any eligible case around them now say that 0 entered and left, also where no case is eligible at all; that gave NULL before.
Effect: at 1 GB of input CPU 1107 -> 581 s, shuffle 4.44 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.72 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 623 -> 426 MB; at 6 GB of input CPU 4532 -> 1866 s, shuffle 34.79 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 4.34 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 936 -> 675 MB; with hot keys, at 1 GB of input CPU 1043 -> 545 s, shuffle 4.50 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.72 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 539 -> 312 MB.

@@ -322,8 +322,8 @@ def rolling_snapshots(
                 [
                     F.struct(
                         F.lit(d).alias("as_of"),
-                        (F.col(f"in{i}") if i else F.lit(None)).cast("bigint").alias("entered"),
-                        (F.col(f"out{i}") if i else F.lit(None)).cast("bigint").alias("left"),
+                        (F.coalesce(f"in{i}", F.lit(0)) if i else F.lit(None)).cast("bigint").alias("entered"),
+                        (F.coalesce(f"out{i}", F.lit(0)) if i else F.lit(None)).cast("bigint").alias("left"),
                     )
                     for i, d in enumerate(dates)
                 ]

@@ -6,10 +6,13 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casewise.config import EXPORT_AS_OF
+from casewise.functions.dates import as_date_literal, months_before
 from casewise.operators import approx, reports, rules
 from casewise.plans.survey import cohort_cases, rules_for
+from casewise.session import reliable_checkpoint
 from casewise.sources.tables import Tables
 
 WINDOW_DATES: tuple[dt.date, ...] = (dt.date(2017, 7, 1), dt.date(2018, 7, 1), dt.date(2019, 7, 1))
@@ -103,8 +106,14 @@ def rolling_eligibility_snapshots(
 ) -> DataFrame:
     """Eligible cases and people at each month end, with cases entering and leaving the pool."""
     t = Tables(spark, source_dir)
+    dates = month_ends(first, last)
     eligible = rules.eligible_any_window(annotated_cases(t))
-    return reports.rolling_snapshots(eligible, t.name_records, month_ends(first, last), months)
+    # Cases closed outside every window count at no date; dropping them here keeps them out of the joins.
+    close = F.col("case_close_date")
+    eligible = eligible.filter((close > months_before(dates[0], months)) & (close <= as_date_literal(dates[-1])))
+    # Three counts read them, so they are written once rather than selected again for each.
+    eligible = reliable_checkpoint(eligible.select(rules.FILE, rules.PERSON, "case_close_date"))
+    return reports.rolling_snapshots(eligible, t.name_records, dates, months)
 
 
 def attorney_outcome_mix(spark: SparkSession, source_dir: str) -> DataFrame:

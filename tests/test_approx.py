@@ -86,3 +86,19 @@ def test_snapshots_agree_with_the_cohort(spark, small_dir):
     assert (out[second].entered, out[second].left) == (len(b - a), len(a - b))
     assert out[second].cases == survey.eligible_cases(spark, small_dir, as_of=second).count()
     assert out[second].people == survey.eligible_people(spark, small_dir, as_of=second).count()
+
+
+def test_snapshots_select_cases_once_and_only_those_of_a_window(spark, small_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(reports, "reliable_checkpoint", lambda df: stored.append(df) or df)
+    reports.rolling_eligibility_snapshots(spark, small_dir)
+    (eligible,) = stored
+    plan = eligible._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # The earliest window begins after this day; the test on it comes right at the case table, below all joins.
+    tested = [n for n, line in enumerate(plan) if "> 2018-01-31" in line]
+    assert len(tested) == 1 and "Relation [cas_file_number" in plan[tested[0] + 1]
+
+
+def test_snapshots_before_any_case_closed_are_zero(spark, small_dir):
+    out = reports.rolling_eligibility_snapshots(spark, small_dir, dt.date(1950, 1, 31), dt.date(1950, 2, 28))
+    assert [tuple(r)[1:] for r in out.orderBy("as_of").collect()] == [(0, 0, None, None), (0, 0, 0, 0)]
