person_case_timeline: shuffle entries twice instead of three times, without long digests

Symptom: The timeline wrote and read 811 MB of shuffled rows for 80 MB of tables.
Evidence: A pass of its own dropped repeated rows before the join with the persons. It wrote about 510 MB, of which the case events took 370 MB, since every row carried a digest of 64 characters. The join by case and the numbering by person then shuffled all entries again.
Fix: Entries go to their case and then to their person only. There they are sorted for numbering anyway, and repeated rows stand together in that order, so the first of them stays. Case events carry their written date in place of a digest, the other tables 16 bytes. Repeated rows now travel as far as that sort, 3 % of the entries here.
Effect: at 1 GB of input CPU 1132 -> 897 s, shuffle 7.94 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 738 -> 302 MB; at 6 GB of input CPU 5706 -> 3819 s, shuffle 49.72 -> 24.42 GB, spill 22.68 -> 0.09 GB, read 3.39 -> 3.39 GB, longest task 65 -> 26 s, peak JVM execution memory of a task 1107 -> 705 MB; with hot keys, at 1 GB of input CPU 1143 -> 778 s, shuffle 7.94 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 738 -> 302 MB.

@@ -11,27 +11,33 @@ from casewise.operators.cohort import FILE, PERSON
 from casewise.operators.identity import ADDRESS_COLUMNS, LINK, NAME_ID, as_number
 
 
+KINDS: tuple[str, ...] = ("event", "disposition", "sentence")
+
+
 def case_entries(df: DataFrame, kind: str, file: str, date: str, code: str, detail: str) -> DataFrame:
-    """Distinct rows of a case table as (case_id, entry_date, kind, code, detail).
+    """Rows of a case table as (case_id, entry_date, kind, code, detail, rest), the kind by its number in ``KINDS``.
 
-    Rows that differ only in other columns stay apart through a digest of the whole row, so
-    long notes are not shuffled.
+    ``rest`` keeps rows apart that differ only in other columns. It is the date as written, or
+    where there are more columns a digest of them, so long notes are not shuffled.
     """
+    others = [c for c in df.columns if c not in (file, code, detail)]
+    rest = F.col(date).cast("binary") if others == [date] else F.unhex(F.md5(F.to_json(F.struct(*others))))
     return df.select(
         F.col(file).alias("case_id"),
         parse_date(date).alias("entry_date"),
-        F.lit(kind).alias("kind"),
+        F.lit(KINDS.index(kind) + 1).alias("kind"),
         F.col(code).alias("code"),
         F.col(detail).alias("detail"),
-        F.sha2(F.to_json(F.struct(*df.columns)), 256).alias("_row"),
-    ).distinct()
+        rest.alias("rest"),
+    )
 
 
 def person_case_timeline(cases: DataFrame, events: DataFrame, dispositions: DataFrame, sentences: DataFrame) -> DataFrame:
     """Every event, disposition and sentence of each person's cases, numbered in date order.
 
     Undated entries come last. On one day the order is by case, then event, disposition,
-    sentence, then code and detail.
+    sentence, then code and detail. Repeated rows tie in that order, so they share a position
+    and the first of them stays; no separate pass has to find them.
     """
     owners = cases.filter(F.col(PERSON).isNotNull()).select(F.col(PERSON).alias("person_id"), F.col(FILE).alias("case_id")).distinct()
     entries = (
@@ -39,11 +45,13 @@ def person_case_timeline(cases: DataFrame, events: DataFrame, dispositions: Data
         .unionByName(case_entries(dispositions, "disposition", "dsp_file_number", "dsp_date", "dsp_action", "dsp_final_chg_short"))
         .unionByName(case_entries(sentences, "sentence", "snt_file_number", "snt_date", "snt_type", "snt_length"))
     )
-    kind = F.array_position(F.array(*map(F.lit, ("event", "disposition", "sentence"))), F.col("kind"))
-    in_order = Window.partitionBy("person_id").orderBy(F.asc_nulls_last("entry_date"), "case_id", kind, "code", "detail")
-    return entries.join(owners, "case_id").select(
-        "person_id", F.row_number().over(in_order).alias("position"), "entry_date", "case_id", "kind", "code", "detail"
-    )
+    in_order = Window.partitionBy("person_id").orderBy(F.asc_nulls_last("entry_date"), "case_id", "kind", "code", "detail", "rest")
+    numbered = entries.join(owners, "case_id").withColumns({
+        "position": F.dense_rank().over(in_order),
+        "first": F.rank().over(in_order) == F.row_number().over(in_order),
+    })
+    kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("kind")
+    return numbered.where("first").select("person_id", "position", "entry_date", "case_id", kind, "code", "detail")
 
 
 def standard_text(c: str) -> Column:

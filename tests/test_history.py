@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from casewise.operators import history, reports
+from casewise.plans import history as plans_history
 from casewise.sources.tables import text_schema
 
 
@@ -33,6 +34,34 @@ def test_timeline_order_and_repeats(spark):
     ]
 
 
+def test_rows_that_differ_in_a_column_not_shown_stay_apart(spark):
+    cases = table(spark, "case_files", "cas_file_number cas_aliasid", ("1", "P"))
+    events = table(
+        spark, "case_events", "evt_file_number evt_purpose evt_attorney evt_event_date",
+        ("1", "ARR", "A", "20190102"), ("1", "ARR", "A", "1/2/2019"), ("1", "ARR", "A", None), ("1", "ARR", "A", "unknown"), ("1", "ARR", "A", None),
+    )
+    sentences = table(
+        spark, "sentences", "snt_file_number snt_chg_number snt_chg_descr", ("1", "x", None), ("1", None, "x"), ("1", "x", None), ("1", None, None),
+    )
+    none = table(spark, "dispositions", "dsp_file_number")
+    got = history.person_case_timeline(cases, events, none, sentences).orderBy("position").collect()
+    assert [(r.position, r.kind, r.entry_date) for r in got] == [
+        (1, "event", dt.date(2019, 1, 2)), (2, "event", dt.date(2019, 1, 2)), (3, "event", None), (4, "event", None),
+        (5, "sentence", None), (6, "sentence", None), (7, "sentence", None),
+    ]
+
+
+def test_timeline_moves_entries_to_their_case_and_then_to_their_person(spark, small_dir):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = plans_history.person_case_timeline(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    # Two for the entries, and two for the persons of each case.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
 def test_moves_ignore_spelling_and_count_returns(spark):
     names = table(spark, "name_records", "nam_nameid nam_alias_link", ("9", "P"), ("10", "P"))
     addresses = table(
